@@ -1,0 +1,43 @@
+"""Tables laid out in partition folders, replaced one partition at a time.
+
+A write with dynamic partition overwrite replaces exactly the partitions
+present in the new rows and leaves the others as they were. Spark stages the
+new files and moves whole partition folders at job commit, so a reader sees
+either the old or the new files of a partition, never half of them. Rows
+whose partition value is null go to Spark's default partition folder and
+read back as null.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str], mode: str = "overwrite") -> None:
+    """Write ``df`` under ``path`` partitioned by ``partition_by``.
+
+    Rows are first range-partitioned by the partition columns and then a row
+    hash: each task writes one or a few partition folders, and a partition
+    holding a large share of the rows is split over several tasks instead of
+    landing in one.
+    """
+    (
+        df.repartitionByRange(*partition_by, F.xxhash64(*df.columns))
+        .write.mode(mode)
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
+
+
+def read_partitioned(spark: SparkSession, path: str, columns: Sequence[str] | None = None,
+                     schema: str | None = None) -> DataFrame:
+    """Read a partitioned table; filters on partition columns prune folders."""
+    reader = spark.read
+    if schema:
+        reader = reader.schema(schema)
+    df = reader.parquet(path)
+    return df.select(*columns) if columns else df
