@@ -63,12 +63,21 @@ def has_all_tokens(text: str | Column, terms: list[str]) -> Column:
     return cond
 
 
-@pandas_udf("string")
-def _fold_brand(names: pd.Series) -> pd.Series:
+def _fold_names(names: pd.Series) -> pd.Series:
     folded = names.str.strip().str.normalize("NFC").str.lower()
     return folded.where(folded.str.len() > 0, None)
 
 
+_fold_udf = None
+
+
+def _fold_brand(c: Column) -> Column:
+    global _fold_udf
+    if _fold_udf is None:
+        _fold_udf = pandas_udf(_fold_names, "string")
+    return _fold_udf(c)
+
+
 def brand_key(name: str | Column) -> Column:
     """Brand name folded for grouping spelling variants.
 

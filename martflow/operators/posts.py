@@ -1,9 +1,10 @@
 """Captured posts and user profiles: de-duplication, search, and reports.
 
-A post may be captured more than once; captures differ only in
-``ingested_at``. Filters on post fields are applied to captures *before*
-collapsing them to one row per id, so time-range and language filters reach
-the Parquet scan and the de-duplication shuffle carries only matching rows.
+A post may be captured more than once; its earliest capture (least
+``ingested_at``) is the post. Filters find candidate ids in a scan with the
+filter pushed down, only the candidates' captures are collapsed, and the
+filter is applied again to the earliest capture (see
+:func:`distinct_posts_where`).
 """
 
 from __future__ import annotations
@@ -44,6 +45,23 @@ def distinct_posts(posts: DataFrame, columns: list[str] | None = None) -> DataFr
     return first.select(*out)
 
 
+def distinct_posts_where(posts: DataFrame, cond: Column, columns: list[str] | None = None) -> DataFrame:
+    """Earliest capture per id, kept when it satisfies ``cond``.
+
+    Captures of one post can differ, and the earliest one decides. A post
+    whose earliest capture qualifies has at least one qualifying capture, so
+    the ids of qualifying captures (found with the filter pushed into the
+    scan) bound the work: only their captures are collapsed, and the filter
+    is applied again to the earliest capture. When the candidate ids are
+    few, adaptive execution broadcasts them and the big table is never
+    shuffled.
+    """
+    candidates = posts.where(cond).select("id").distinct()
+    first = distinct_posts(posts.join(candidates, "id", "left_semi"), POST_COLUMNS)
+    kept = first.where(cond)
+    return kept.select(*(columns or POST_COLUMNS))
+
+
 def latest_profiles(users: DataFrame) -> DataFrame:
     """Each user's snapshot with the greatest observed_at, and how many
     distinct snapshots were seen."""
@@ -99,7 +117,7 @@ def search(
     cond = _window(since, until) & has_all_tokens("text", terms)
     if lang is not None:
         cond = cond & (F.col("lang") == lang)
-    found = distinct_posts(posts.where(cond))
+    found = distinct_posts_where(posts, cond)
     if limit is not None:
         found = found.orderBy(F.desc("created_at"), numeric_id().desc_nulls_last(), F.desc("id")).limit(limit)
     return found
@@ -137,7 +155,7 @@ def mode_hits_by_day(posts: DataFrame, modes: list[dict]) -> DataFrame:
 
 def brand_mentions_by_day(posts: DataFrame, term: str = "belvária") -> DataFrame:
     """Posts (and their distinct authors) mentioning ``term`` per day and language."""
-    p = distinct_posts(posts.where(has_token("text", term)), ["id", "author_id", "lang", "created_at"])
+    p = distinct_posts_where(posts, has_token("text", term), ["id", "author_id", "lang", "created_at"])
     return p.groupBy(F.to_date("created_at").alias("day"), "lang").agg(
         F.count(F.lit(1)).alias("n_posts"), F.countDistinct("author_id").alias("n_authors")
     )
@@ -145,7 +163,7 @@ def brand_mentions_by_day(posts: DataFrame, term: str = "belvária") -> DataFram
 
 def hashtag_counts_by_day(posts: DataFrame) -> DataFrame:
     """Distinct posts per day and lower-cased hashtag."""
-    p = distinct_posts(posts.where(F.col("text").contains("#")), ["id", "text", "created_at"])
+    p = distinct_posts_where(posts, F.col("text").contains("#"), ["id", "text", "created_at"])
     tags = p.select("id", F.to_date("created_at").alias("day"), F.explode(F.array_distinct(hashtags("text"))).alias("hashtag"))
     return tags.groupBy("day", "hashtag").agg(F.count(F.lit(1)).alias("n_posts"))
 
@@ -230,7 +248,7 @@ def competition_rank(df: DataFrame, score: str) -> DataFrame:
 
 def top_authors(posts: DataFrame, users: DataFrame, term: str = "belvária", k: int = 20) -> DataFrame:
     """Authors ranked by distinct posts mentioning ``term``; top ``k`` with ties."""
-    p = distinct_posts(posts.where(has_token("text", term) & F.col("author_id").isNotNull()), ["id", "author_id"])
+    p = distinct_posts_where(posts, has_token("text", term) & F.col("author_id").isNotNull(), ["id", "author_id"])
     per_author = p.groupBy("author_id").agg(F.count(F.lit(1)).alias("n_posts"))
     ranked = competition_rank(per_author, "n_posts").where(F.col("rank") <= k)
     named = author_names(ranked, users, field="username")
