@@ -63,18 +63,19 @@ def has_all_tokens(text: str | Column, terms: list[str]) -> Column:
     return cond
 
 
-def _fold_names(names: pd.Series) -> pd.Series:
-    folded = names.str.strip().str.normalize("NFC").str.lower()
-    return folded.where(folded.str.len() > 0, None)
-
-
 _fold_udf = None
 
 
 def _fold_brand(c: Column) -> Column:
     global _fold_udf
     if _fold_udf is None:
-        _fold_udf = pandas_udf(_fold_names, "string")
+        # Defined inside this function so it is shipped to executors by
+        # value: they need pandas, not this package.
+        def fold_names(names: pd.Series) -> pd.Series:
+            folded = names.str.strip().str.normalize("NFC").str.lower()
+            return folded.where(folded.str.len() > 0, None)
+
+        _fold_udf = pandas_udf(fold_names, "string")
     return _fold_udf(c)
 
 
