@@ -90,7 +90,7 @@ def author_names(posts: DataFrame, users: DataFrame, field: str = "name") -> Dat
     return posts.join(latest, posts["author_id"] == latest["_uid"], "left").drop("_uid")
 
 
-def _window(since: datetime | None, until: datetime | None) -> Column:
+def created_between(since: datetime | None, until: datetime | None) -> Column:
     cond = F.lit(True)
     if since is not None:
         cond = cond & (F.col("created_at") >= F.lit(since).cast("timestamp_ntz"))
@@ -114,7 +114,7 @@ def search(
     captures collapse to one row per id, then the limit is applied as a
     top-k (``TakeOrderedAndProject``: no global sort).
     """
-    cond = _window(since, until) & has_all_tokens("text", terms)
+    cond = created_between(since, until) & has_all_tokens("text", terms)
     if lang is not None:
         cond = cond & (F.col("lang") == lang)
     found = distinct_posts_where(posts, cond)
