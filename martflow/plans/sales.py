@@ -52,6 +52,18 @@ def load_raw(store: TableStore, sheets: DataFrame, files: DataFrame, prefix: str
     store.write(raw, RAW_TABLE, string_columns=["MARCA"])
 
 
+def load_raw_workbooks(store: TableStore, spark: SparkSession, root: str, prefix: str = L.SALES_PREFIX,
+                       sheet: int | str = 0) -> None:
+    """Replace raw.tb_vendas by decoding the .xlsx workbooks under ``root``
+    whose path starts with ``prefix`` (see :mod:`martflow.sources.workbooks`)."""
+    from martflow.sources.workbooks import read_workbooks
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField(c, S.RAW_TYPES[c]) for c in L.SALES_CELLS])
+    raw = read_workbooks(spark, root, prefix, schema, sheet).drop("path", "row_num")
+    store.write(raw, RAW_TABLE, string_columns=["MARCA"])
+
+
 def build_trusted(store: TableStore) -> bool:
     """Replace trusted.tb_vendas from the stored raw table unless the result is empty.
 
@@ -86,7 +98,7 @@ STAGES = ["raw", "trusted", *S.MARTS]
 
 def refresh_sales(
     store: TableStore, sheets: DataFrame, files: DataFrame, prefix: str = L.SALES_PREFIX, run_id: str | None = None,
-    stop_after: str | None = None,
+    stop_after: str | None = None, workbook_root: str | None = None,
 ) -> DataFrame:
     """The daily refresh: raw, then trusted, then the four marts, each stage
     reading what the one before stored.
@@ -96,13 +108,17 @@ def refresh_sales(
     stage replaces whole tables through new versions, so a stage cut off
     mid-write leaves the old version readable, and repeating a stage writes
     the same rows again: no row is lost or doubled. ``stop_after`` ends the
-    run after the named stage (to resume later).
+    run after the named stage (to resume later). With ``workbook_root`` the
+    raw stage decodes the .xlsx files under that folder instead of reading
+    the landed cell table.
     """
     for stage in STAGES:
         if run_id and store.stage_done(run_id, stage):
             log.info("stage %s already finished in run %s", stage, run_id)
             continue
-        if stage == "raw":
+        if stage == "raw" and workbook_root:
+            load_raw_workbooks(store, files.sparkSession, workbook_root, prefix)
+        elif stage == "raw":
             load_raw(store, sheets, files, prefix)
         elif stage == "trusted":
             build_trusted(store)
