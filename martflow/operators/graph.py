@@ -45,7 +45,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 def brand_identity_components(raw: DataFrame) -> DataFrame:
     """(kind, node, group): each brand id and folded brand name with its group,
     the smallest brand name of its component (a lone id: its decimal text)."""
-    pairs = raw.groupBy("ID_MARCA", "MARCA").agg(F.count(F.lit(1)).alias("_n")).withColumn("brand_key", brand_key("MARCA"))
+    checkpoint_dir(raw.sparkSession)
+    # distinct (id, spelling) pairs are few; materialise them once, the graph,
+    # its nodes and the final join all read them
+    pairs = (
+        raw.groupBy("ID_MARCA", "MARCA").agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("brand_key", brand_key("MARCA"))
+        .checkpoint()
+    )
     ids = pairs.where(F.col("ID_MARCA").isNotNull()).select(F.lit("id").alias("kind"), F.col("ID_MARCA").cast("string").alias("node"))
     names = pairs.where(F.col("brand_key").isNotNull()).select(F.lit("name").alias("kind"), F.col("brand_key").alias("node"))
     nodes = ids.unionByName(names).distinct()
