@@ -1,7 +1,8 @@
 """Stored tables with whole-table replacement that readers never see half done.
 
 A table ``layer.name`` lives in ``<root>/layer.name/``. Every write goes to a
-fresh version folder ``v<millis>-<random>``; Spark's job commit drops a
+fresh version folder ``v<microseconds>-<random>``, stamped after every
+existing version; Spark's job commit drops a
 ``_SUCCESS`` marker into it last. Readers take the newest version that has
 the marker, so a failed or running write leaves the previous version in
 place and readable. Old versions are kept; retiring them is left to the
@@ -44,11 +45,19 @@ def default_root(spark: SparkSession) -> str:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``)."""
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The shared folder for checkpoints: the one the cluster names in
+    ``spark.checkpoint.dir``; when the session names none, a folder beside the
+    stored tables under the warehouse folder (also shared), with a warning."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; the cluster must name a shared folder")
-    spark.sparkContext.setCheckpointDir(d)
+        base = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").rstrip("/")
+        d = f"{base}/martflow/_checkpoints"
+        log.warning("spark.checkpoint.dir is not set; checkpointing under %s", d)
+    sc.setCheckpointDir(d)
     return d
 
 
@@ -113,7 +122,7 @@ class TableStore:
         if skip_empty and df.isEmpty():
             log.warning("no rows for %s; the stored table is left as it was", name)
             return None
-        version = f"{self.table_path(name)}/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        version = f"{self.table_path(name)}/v{self._next_stamp(name):017d}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists").options(**(options or {}))
         parts = list(partition_by)
         if parts:
@@ -122,6 +131,18 @@ class TableStore:
         log.info("wrote %s as %s", name, version)
         return version
 
+    def _next_stamp(self, name: str) -> int:
+        """Microseconds now, but always after every existing version of ``name``,
+        so the newest committed version is also the last one written."""
+        stamp = int(time.time() * 1_000_000)
+        fs, p = _hadoop_path(self.spark, self.table_path(name))
+        if fs.exists(p):
+            for st in fs.listStatus(p):
+                n = st.getPath().getName()
+                if n.startswith("v") and "-" in n and n[1:n.index("-")].isdigit():
+                    stamp = max(stamp, int(n[1:n.index("-")]) + 1)
+        return stamp
+
     # -- run bookkeeping ---------------------------------------------------
     def _marker(self, run_id: str, stage: str) -> str:
         return f"{self.root}/_runs/{run_id}/{stage}.done"
