@@ -6,12 +6,12 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql_names() -> list[str]:
+def expected_sql_names() -> list[str]:
     """Jobs that have DuckDB SQL stating their result (``<job>.sql`` beside the jobs)."""
     return sorted(p.stem for p in _HERE.glob("*.sql"))
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """DuckDB SQL over the landed tables (registered as views under their
     names) that returns what job ``name`` returns."""
     return (_HERE / f"{name}.sql").read_text()
