@@ -165,9 +165,14 @@ def latest_n_per_lang(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
     return P.latest_n_per_lang(L.social_posts(spark, data_dir), n)
 
 
-def approx_distinct_authors_by_day(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct authors per day (relative error ``rsd``)."""
+def approx_distinct_authors_by_day(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """Distinct authors per day estimated with a mergeable HLL sketch.
+
+    ``hll_sketch_agg`` (Apache DataSketches) keeps small days exact in its
+    list/set modes and has a relative standard error of about
+    1.04 / sqrt(2^lg_k) beyond them (0.8% at lg_k=14); sketches are built per
+    partition and merged, so no day's authors are ever gathered in one place.
+    """
     p = L.social_posts(spark, data_dir)
-    return p.groupBy(F.to_date("created_at").alias("day")).agg(
-        F.approx_count_distinct("author_id", rsd).cast("double").alias("n_authors_est")
-    )
+    sketch = p.groupBy(F.to_date("created_at").alias("day")).agg(F.hll_sketch_agg("author_id", lg_k).alias("_s"))
+    return sketch.select("day", F.hll_sketch_estimate("_s").cast("double").alias("n_authors_est"))
