@@ -196,3 +196,11 @@ def test_strict_validation_raises(spark):
     parsed = R.parse_replies(_replies(spark, [(503, "{}")]))
     with pytest.raises(R.FailedRepliesError):
         R.validate_responses(parsed, strict=True)
+
+
+def test_unknown_search_mode_writes_nothing(spark, store, data_root):
+    from martflow.plans import social
+
+    out = social.search_mode_dispatch(spark, f"{data_root}/sf0.001", mode="nope", store=store)
+    assert out.count() == 0
+    assert not any(store.exists(t) for t in ("raw.posts_words", "raw.posts_latest_50", "raw.posts_portuguese"))
