@@ -119,8 +119,3 @@ def stack_marts(marts: dict[str, DataFrame]) -> DataFrame:
         cols.append(F.col("qtd_venda").cast("bigint"))
         frames.append(df.select(*cols))
     return reduce(DataFrame.unionByName, frames)
-
-
-def is_empty(df: DataFrame) -> bool:
-    """Emptiness without a full count (a ``LIMIT 1`` job)."""
-    return df.isEmpty()

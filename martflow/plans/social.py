@@ -33,10 +33,6 @@ LANGUAGE_MODE = {"mode": "portugues", "terms": ["belvária"], "lang": "pt", "max
                  "recent_days": 7, "target_table": "raw.posts_portuguese"}
 
 
-class UnknownModeError(KeyError):
-    """A search mode that is not configured."""
-
-
 def load_modes(spark: SparkSession, data_dir: str) -> list[dict]:
     """The configured search modes (a small configuration table)."""
     return [r.asDict() for r in L.search_modes(spark, data_dir).collect()]

@@ -204,3 +204,14 @@ def test_unknown_search_mode_writes_nothing(spark, store, data_root):
     out = social.search_mode_dispatch(spark, f"{data_root}/sf0.001", mode="nope", store=store)
     assert out.count() == 0
     assert not any(store.exists(t) for t in ("raw.posts_words", "raw.posts_latest_50", "raw.posts_portuguese"))
+
+
+def test_reply_files_parse_like_reply_rows(spark, tmp_path):
+    folder = tmp_path / "replies"
+    folder.mkdir()
+    (folder / "a.json").write_text(json.dumps(REPLY, indent=2))  # multi-line body
+    (folder / "b.json").write_text('{"data": [{"id": "1"')  # made-up truncated reply for the test
+    parsed = R.parse_replies(R.read_reply_files(spark, str(folder), mode="palavras"))
+    labels = sorted(r.label for r in parsed.collect())
+    assert labels == ["failed", "ok"]
+    assert R.posts_with_authors(parsed).count() == 4
