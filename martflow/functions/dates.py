@@ -6,6 +6,8 @@ move with the session time zone.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,3 +30,11 @@ def whole_seconds_between(start: str | Column, end: str | Column) -> Column:
     """Whole seconds from ``start`` to ``end``, rounded down, without any
     time-zone shift (safe for zone-less timestamps across DST changes)."""
     return F.timestamp_diff("SECOND", _col(start), _col(end))
+
+
+def ntz_literal(value: datetime | str) -> Column:
+    """A zone-less timestamp literal. A Python ``datetime`` would otherwise
+    become a zoned timestamp read in the process's time zone; going through
+    its text keeps the wall-clock value whatever the session time zone."""
+    text = value.isoformat(sep=" ") if isinstance(value, datetime) else str(value)
+    return F.lit(text).cast("timestamp_ntz")

@@ -14,7 +14,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martflow.functions.dates import whole_seconds_between
+from martflow.functions.dates import ntz_literal, whole_seconds_between
 from martflow.functions.text import has_all_tokens, has_token, hashtags, tokens
 
 POST_COLUMNS = ["id", "author_id", "text", "lang", "created_at", "ingested_at"]
@@ -93,9 +93,9 @@ def author_names(posts: DataFrame, users: DataFrame, field: str = "name") -> Dat
 def created_between(since: datetime | None, until: datetime | None) -> Column:
     cond = F.lit(True)
     if since is not None:
-        cond = cond & (F.col("created_at") >= F.lit(since).cast("timestamp_ntz"))
+        cond = cond & (F.col("created_at") >= ntz_literal(since))
     if until is not None:
-        cond = cond & (F.col("created_at") < F.lit(until).cast("timestamp_ntz"))
+        cond = cond & (F.col("created_at") < ntz_literal(until))
     return cond
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martflow.functions.dates import ntz_literal
 from martflow.functions.text import brand_key
 from martflow.sources.landing import SALES_CELLS, SALES_PREFIX, match_prefix
 
@@ -79,8 +80,8 @@ def quarantine_reason(start: str = "2019-01-01", end: str = "2024-01-01"):
     Order: null date, date outside [start, end), null quantity, null or blank brand.
     """
     d = F.col("DATA_VENDA")
-    lo = F.lit(start).cast("timestamp_ntz")
-    hi = F.lit(end).cast("timestamp_ntz")
+    lo = ntz_literal(start)
+    hi = ntz_literal(end)
     return (
         F.when(d.isNull(), "null_date")
         .when((d < lo) | (d >= hi), "date_out_of_range")

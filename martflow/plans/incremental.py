@@ -21,6 +21,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martflow.functions.dates import ntz_literal
 from martflow.operators import sales as S
 from martflow.sources import landing as L
 from martflow.sources.partitioned import read_partitioned, write_partitions
@@ -52,9 +53,9 @@ def upsert_trusted(store: TableStore, sheets: DataFrame, files: DataFrame, prefi
     mark = read_watermark(store)
     new_files = L.match_prefix(files, prefix)
     if mark is not None:
-        new_files = new_files.where(F.col("landed_at") > F.lit(mark))
+        new_files = new_files.where(F.col("landed_at") > ntz_literal(mark))
     if until is not None:
-        new_files = new_files.where(F.col("landed_at") <= F.lit(until))
+        new_files = new_files.where(F.col("landed_at") <= ntz_literal(until))
     new_files = new_files.select("file_id", "landed_at")
     newest = new_files.agg(F.max("landed_at").alias("m"), F.count(F.lit(1)).alias("n")).first()
     if not newest["n"]:

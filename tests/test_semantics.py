@@ -215,3 +215,17 @@ def test_reply_files_parse_like_reply_rows(spark, tmp_path):
     labels = sorted(r.label for r in parsed.collect())
     assert labels == ["failed", "ok"]
     assert R.posts_with_authors(parsed).count() == 4
+
+
+def test_search_window_ignores_session_time_zone(spark):
+    t = dt.datetime(2024, 1, 5, 1, 30)
+    rows = [("1", "a", "acme", "pt", t, t)]
+    df = spark.createDataFrame(rows, "id string, author_id string, text string, lang string, created_at timestamp_ntz, ingested_at timestamp_ntz")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("America/Sao_Paulo", "Asia/Tokyo", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert P.search(df, ["acme"], since=dt.datetime(2024, 1, 5, 1), until=dt.datetime(2024, 1, 5, 2)).count() == 1
+            assert P.search(df, ["acme"], since=dt.datetime(2024, 1, 5, 2), until=dt.datetime(2024, 1, 5, 3)).count() == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
