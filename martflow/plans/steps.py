@@ -10,8 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.functions.columns import align_columns, lowercase_columns as lower_names
-from martflow.functions.columns import union_by_name as stack_by_name
+from martflow.functions.columns import lowercase_columns as lower_names
 from martflow.operators import posts as P
 from martflow.operators import responses as R
 from martflow.operators import sales as S
@@ -115,20 +114,22 @@ def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the first sheets of the matched workbooks by column name.
 
-    Files are grouped by their header as written; each group contributes only
-    the columns its header names, and the groups are stacked by name ignoring
-    case, absent columns null. The result equals the raw sales rows.
+    Each workbook contributes only the columns its header names, matched
+    ignoring case; columns its header lacks are null. Instead of one frame
+    and one scan per header layout, the sheet rows are scanned once and each
+    row keeps the cells its file's header names (the file list, one row per
+    workbook, joins as a semi join and broadcasts when small). The result
+    equals the raw sales rows; :func:`martflow.functions.columns.union_by_name`
+    stacks separately read frames the same way.
     """
-    files = L.match_prefix(L.workbook_files(spark, data_dir))
-    sheets = L.sheet_rows(spark, data_dir).where(F.col("sheet_index") == 0)
-    headers = [r["header"] for r in files.select("header").distinct().collect()]
-    frames = []
-    for header in headers:
-        ids = files.where(F.col("header") == F.array(*[F.lit(h) for h in header])).select("file_id")
-        rows = sheets.join(ids, "file_id", "left_semi")
-        frames.append(rows.select(*[F.col(h.upper()).alias(h) for h in header if h.upper() in L.SALES_CELLS]))
-    stacked = stack_by_name(frames)
-    return align_columns(stacked, L.SALES_CELLS, S.RAW_TYPES)
+    files = L.match_prefix(L.workbook_files(spark, data_dir)).select(
+        "file_id", F.transform("header", lambda h: F.upper(F.trim(h))).alias("_header")
+    )
+    rows = L.sheet_rows(spark, data_dir).where(F.col("sheet_index") == 0).join(files, "file_id")
+    cells = [
+        F.when(F.array_contains("_header", c), F.col(c)).cast(S.RAW_TYPES[c]).alias(c) for c in L.SALES_CELLS
+    ]
+    return rows.select(*cells)
 
 
 # -- search steps ------------------------------------------------------------------
