@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.text import brand_key
-from martflow.sources.tables import checkpoint_dir
+from martflow.sources.tables import materialize
 
 log = logging.getLogger(__name__)
 
@@ -27,13 +27,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
     ``edges`` has string columns ``src`` and ``dst``; returns (node, component).
     """
-    checkpoint_dir(edges.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint()
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
+    both = materialize(both.distinct())
+    labels = materialize(both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
     for round_no in range(max_rounds):
         offered = both.join(labels, both["dst"] == labels["node"]).select(F.col("src").alias("node"), "label")
-        new = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+        new = materialize(labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")))
         changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).count()
         labels = new
         log.info("components round %d: %d labels changed", round_no, changed)
@@ -45,13 +44,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 def brand_identity_components(raw: DataFrame) -> DataFrame:
     """(kind, node, group): each brand id and folded brand name with its group,
     the smallest brand name of its component (a lone id: its decimal text)."""
-    checkpoint_dir(raw.sparkSession)
     # distinct (id, spelling) pairs are few; materialise them once, the graph,
     # its nodes and the final join all read them
-    pairs = (
+    pairs = materialize(
         raw.groupBy("ID_MARCA", "MARCA").agg(F.count(F.lit(1)).alias("_n"))
         .withColumn("brand_key", brand_key("MARCA"))
-        .checkpoint()
     )
     ids = pairs.where(F.col("ID_MARCA").isNotNull()).select(F.lit("id").alias("kind"), F.col("ID_MARCA").cast("string").alias("node"))
     names = pairs.where(F.col("brand_key").isNotNull()).select(F.lit("name").alias("kind"), F.col("brand_key").alias("node"))

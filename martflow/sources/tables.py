@@ -20,6 +20,7 @@ import time
 import uuid
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +62,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return d
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and return a DataFrame reading it.
+
+    Lineage is cut, so a lost executor recomputes from the checkpoint files,
+    not from the start. The rows are kept in memory/disk only while the
+    checkpoint is written, so they are computed once rather than twice.
+    """
+    checkpoint_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
+
+
 class TableStore:
     """Versioned Parquet tables under one root folder."""
 
