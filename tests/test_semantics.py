@@ -229,3 +229,13 @@ def test_search_window_ignores_session_time_zone(spark):
             assert P.search(df, ["acme"], since=dt.datetime(2024, 1, 5, 2), until=dt.datetime(2024, 1, 5, 3)).count() == 0
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_command_line_runs_a_job(spark, data_root, tmp_path, capsys):
+    from martflow.cli import find_job, main
+
+    assert find_job("sales_by_year_month").__name__ == "sales_by_year_month"
+    out = tmp_path / "out"
+    assert main(["search_latest_50", f"{data_root}/sf0.001", "--store", str(tmp_path / "t"), "--until", "2024-07-01",
+                 "--output", str(out)]) == 0
+    assert spark.read.parquet(str(out)).columns == ["author_id", "text", "name"]
