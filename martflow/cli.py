@@ -1,6 +1,6 @@
 """Run one job from the command line, as a scheduled step would.
 
-    spark-submit --py-files martflow.zip -m martflow JOB DATA_DIR [--store ROOT]
+    spark-submit --py-files martflow.zip martflow/__main__.py JOB DATA_DIR [--store ROOT]
         [--until 2024-07-01] [--mode palavras] [--run-id ID] [--output PATH]
 
 Jobs that store tables write them under ``--store`` (a shared folder); the
