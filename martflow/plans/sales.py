@@ -15,12 +15,17 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martflow.operators import sales as S
 from martflow.operators import sales_analytics as A
 from martflow.operators import sales_quality as Q
+from martflow.plans.incremental import TABLE as INCREMENTAL_TABLE
+from martflow.plans.incremental import TRUSTED_SCHEMA, upsert_trusted
 from martflow.sources import landing as L
+from martflow.sources.partitioned import read_partitioned, write_partitions
 from martflow.sources.tables import EmptyInputError, TableStore
+from martflow.sources.workbooks import read_workbooks
 
 log = logging.getLogger(__name__)
 
@@ -56,9 +61,6 @@ def load_raw_workbooks(store: TableStore, spark: SparkSession, root: str, prefix
                        sheet: int | str = 0) -> None:
     """Replace raw.tb_vendas by decoding the .xlsx workbooks under ``root``
     whose path starts with ``prefix`` (see :mod:`martflow.sources.workbooks`)."""
-    from martflow.sources.workbooks import read_workbooks
-    from pyspark.sql import types as T
-
     schema = T.StructType([T.StructField(c, S.RAW_TYPES[c]) for c in L.SALES_CELLS])
     raw = read_workbooks(spark, root, prefix, schema, sheet).drop("path", "row_num")
     store.write(raw, RAW_TABLE, string_columns=["MARCA"])
@@ -341,9 +343,6 @@ def mart_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_partitioned_write(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Store trusted rows partitioned by (ano_venda, mes_venda), replacing only
     the partitions present in the new rows; returns the stored table."""
-    from martflow.plans.incremental import TRUSTED_SCHEMA
-    from martflow.sources.partitioned import read_partitioned, write_partitions
-
     target = path or TableStore(spark).table_path("trusted.tb_vendas_by_month")
     write_partitions(trusted_sales(spark, data_dir), target, ["ano_venda", "mes_venda"])
     return read_partitioned(spark, target, S.TRUSTED_COLUMNS, schema=TRUSTED_SCHEMA)
@@ -354,11 +353,8 @@ def incremental_trusted_upsert(spark: SparkSession, data_dir: str, store: TableS
     """Merge newly landed workbooks into the trusted table, as two daily runs:
     the first merges files landed up to ``first_cutoff``, the second merges
     everything landed after the stored watermark. Returns the table."""
-    from martflow.plans.incremental import TABLE, TRUSTED_SCHEMA, upsert_trusted
-    from martflow.sources.partitioned import read_partitioned
-
     store = store or TableStore(spark)
     sheets, files = _landing(spark, data_dir)
     upsert_trusted(store, sheets, files, until=first_cutoff)
     upsert_trusted(store, sheets, files)
-    return read_partitioned(spark, store.table_path(TABLE), S.TRUSTED_COLUMNS, schema=TRUSTED_SCHEMA)
+    return read_partitioned(spark, store.table_path(INCREMENTAL_TABLE), S.TRUSTED_COLUMNS, schema=TRUSTED_SCHEMA)
