@@ -1,5 +1,6 @@
 """Run one job from the command line, as a scheduled step would.
 
+    python -m martflow list                      # every job with its purpose
     spark-submit --py-files martflow.zip martflow/__main__.py JOB DATA_DIR [--store ROOT]
         [--until 2024-07-01] [--mode palavras] [--run-id ID] [--output PATH]
 
@@ -13,6 +14,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import sys
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -33,6 +35,18 @@ def find_job(name: str):
     raise SystemExit(f"unknown job {name!r}")
 
 
+def jobs() -> dict[str, str]:
+    """Every job name with the first line of its description."""
+    out = {}
+    for module in MODULES:
+        for name, fn in vars(module).items():
+            if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
+                sig = inspect.signature(fn)
+                if list(sig.parameters)[:2] == ["spark", "data_dir"] and sig.return_annotation == "DataFrame":
+                    out[name] = (fn.__doc__ or "").strip().splitlines()[0] if fn.__doc__ else ""
+    return dict(sorted(out.items()))
+
+
 def main(argv: list[str] | None = None) -> int:
     ap = argparse.ArgumentParser(prog="martflow", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     ap.add_argument("job")
@@ -42,6 +56,10 @@ def main(argv: list[str] | None = None) -> int:
     ap.add_argument("--mode", help="search mode for search_mode_dispatch")
     ap.add_argument("--run-id", help="run id of a resumable sales refresh")
     ap.add_argument("--output", help="write the result as Parquet here")
+    if (argv if argv is not None else sys.argv[1:])[:1] == ["list"]:
+        for name, doc in jobs().items():
+            print(f"{name:36s} {doc}")
+        return 0
     args = ap.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
 
