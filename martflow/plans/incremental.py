@@ -77,7 +77,11 @@ def upsert_trusted(store: TableStore, sheets: DataFrame, files: DataFrame, prefi
 
 
 def store_has_table(spark, path: str) -> bool:
+    """Whether the partitioned table holds any partition folder yet."""
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")))
+    if not fs.exists(p):
+        return False
+    prefix = PARTITIONS[0] + "="
+    return any(st.isDirectory() and st.getPath().getName().startswith(prefix) for st in fs.listStatus(p))

@@ -2,10 +2,10 @@
 
 A table ``layer.name`` lives in ``<root>/layer.name/``. Every write goes to a
 fresh version folder ``v<microseconds>-<random>``, stamped after every
-existing version; Spark's job commit drops a
-``_SUCCESS`` marker into it last. Readers take the newest version that has
-the marker, so a failed or running write leaves the previous version in
-place and readable. Old versions are kept; retiring them is left to the
+existing version; once Spark's job commit has returned, a ``_COMMITTED``
+marker is added (whether or not the cluster writes ``_SUCCESS``). Readers
+take the newest version that has the marker, so a failed or running write
+leaves the previous version in place and readable. Old versions are kept; retiring them is left to the
 operator of the storage, since this code never deletes what it did not make
 in the same run.
 
@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-_SUCCESS = "_SUCCESS"
+#: Written into a version folder after Spark's job commit has returned; files
+#: starting with "_" are ignored by Parquet readers.
+_COMMITTED = "_COMMITTED"
 
 
 class EmptyInputError(RuntimeError):
@@ -96,7 +98,7 @@ class TableStore:
         for st in fs.listStatus(p):
             child = st.getPath()
             if st.isDirectory() and child.getName().startswith("v") and fs.exists(
-                self.spark._jvm.org.apache.hadoop.fs.Path(child, _SUCCESS)
+                self.spark._jvm.org.apache.hadoop.fs.Path(child, _COMMITTED)
             ):
                 done.append(child.toString())
         return sorted(done, key=lambda s: s.rsplit("/", 1)[-1])
@@ -144,6 +146,8 @@ class TableStore:
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(version)
+        fs, p = _hadoop_path(self.spark, f"{version}/{_COMMITTED}")
+        fs.create(p, False).close()
         log.info("wrote %s as %s", name, version)
         return version
 

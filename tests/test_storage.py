@@ -54,3 +54,16 @@ def test_incremental_merge_equals_full_build_and_rerun_adds_nothing(spark, store
     full = S.trusted_from_landing(sheets, files).select(*S.TRUSTED_COLUMNS)
     assert n == full.count()
     assert first.exceptAll(full).count() == 0 and full.exceptAll(first).count() == 0
+
+
+def test_store_works_without_success_markers(spark, store):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    key = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    old = conf.get(key)
+    conf.set(key, "false")
+    try:
+        store.write(spark.range(3), "t.nomark")
+        store.write(spark.range(5), "t.nomark")
+        assert store.read("t.nomark").count() == 5
+    finally:
+        conf.set(key, old or "true")
