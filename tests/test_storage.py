@@ -67,3 +67,33 @@ def test_store_works_without_success_markers(spark, store):
         assert store.read("t.nomark").count() == 5
     finally:
         conf.set(key, old or "true")
+
+
+def test_quarantine_and_clean_tables_split_the_raw_rows(spark, store, data_root):
+    from martflow.plans import quality
+
+    d = f"{data_root}/odd"
+    quarantined = quality.sales_row_quarantine(spark, d, store=store)
+    clean = store.read("clean.tb_vendas")
+    raw = S.raw_sales(jobs._landing(spark, d)[0], jobs._landing(spark, d)[1])
+    assert quarantined.count() + clean.count() == raw.count()
+    assert quarantined.where("reason IS NULL").count() == 0
+    assert "reason" not in clean.columns
+
+
+def test_each_mode_table_holds_its_mode(spark, store, data_root):
+    from martflow.plans import replies
+
+    d = f"{data_root}/sf0.001"
+    rows = replies.load_responses_by_mode(spark, d, store=store)
+    modes = {r["mode"]: r["target_table"] for r in configured_modes(spark, d)}
+    for mode, table in modes.items():
+        stored = store.read(table)
+        assert stored.count() == rows.where(F.col("mode") == mode).count()
+        assert dict(stored.dtypes)["author_id"] == "string"
+
+
+def configured_modes(spark, d):
+    from martflow.sources import landing
+
+    return landing.search_modes(spark, d).collect()
