@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.llm import decontamination, mixing, personal_data, quality_rules, secret_scan
+from martflow.llm import decontamination, mixing, personal_data, quality_rules, secret_scan, similarity_join
 from martflow.sources.landing import read_landed
 from martflow.sources.tables import materialize
 
@@ -70,3 +70,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     found = secret_scan.mark_secrets(docs.select("doc_id", "text")).select("doc_id", "secrets")
     return found.select("doc_id", *[_count("secrets", k) for k in ("assign", "access", "hex")],
                         _digest("secrets"), _listed(F.col("secrets")).alias("spans"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and near-duplicate group of each document."""
+    return similarity_join.near_duplicate_groups(read_landed(spark, data_dir, "documents"))
