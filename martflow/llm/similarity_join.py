@@ -142,62 +142,87 @@ def candidate_links(docs: DataFrame, words: int, frequent: np.ndarray) -> DataFr
     return rows.withColumn("b", F.min("f").over(W.partitionBy("s"))).where("f != b").select(F.col("f").alias("a"), "b").distinct()
 
 
-def components(links: DataFrame) -> DataFrame:
+def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nodes of the links (a, b) and the least node of each one's component."""
+    nodes, ends = np.unique(np.concatenate((a, b)), return_inverse=True)
+    one, two, root = ends[: len(a)], ends[len(a) :], np.arange(len(nodes))
+    while (root[one] != root[two]).any():
+        least = np.minimum(root[one], root[two])
+        for end in (one, two):
+            np.minimum.at(root, root[end], least)
+        while (root[root] != root).any():
+            root = root[root]
+    return nodes, nodes[root]
+
+
+def components(links: DataFrame, few: int = 500_000) -> DataFrame:
     """(node, root) for every node of the undirected links (a, b); roots are nodes.
 
     Each round every node joins its least neighbour in an order mixed anew, and links are drawn
-    between the joined ones, so rounds grow with the logarithm of the longest chain.
+    between the joined ones, so rounds grow with the logarithm of the graph. Once at most
+    ``few`` links are left, one task joins the rest.
     """
     links = materialize(links.where("a != b"))
-    roots = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("root", F.col("node"))
-    turn = 0
-    while not links.isEmpty():
-        turn += 1
+    kind, moves = links.schema["a"].dataType.simpleString(), []
 
-        def order(c: str, turn: int = turn):
-            return F.struct(F.xxhash64(F.col(c), F.lit(turn)).alias("h"), F.col(c).alias("v"))
+    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = pd.concat([*batches, pd.DataFrame({"a": [], "b": []}, dtype=np.int64)])
+        yield pd.DataFrame(dict(zip(("v", "to"), forest(rest["a"].to_numpy(), rest["b"].to_numpy()), strict=True)))
+
+    while links.limit(few + 1).count() > few:
+
+        def order(c: str):
+            return F.struct(F.xxhash64(F.col(c), F.lit(len(moves))).alias("h"), F.col(c).alias("v"))
 
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        joined = materialize(both.groupBy("a").agg(F.min(order("b")).alias("least")).select(
-            F.col("a").alias("v"), F.least(order("a"), F.col("least"))["v"].alias("to")))
-        links = materialize(
-            links.join(joined.withColumnRenamed("v", "a"), "a").select(F.col("to").alias("a"), "b")
-            .join(joined.select(F.col("v").alias("b"), F.col("to").alias("to")), "b").select("a", F.col("to").alias("b"))
-            .where("a != b").distinct())
-        roots = materialize(roots.join(joined.withColumnRenamed("v", "root"), "root", "left").select("node", F.coalesce("to", "root").alias("root")))
-    return roots
+        moves.append(materialize(both.groupBy("a").agg(F.min(order("b")).alias("least")).select(
+            F.col("a").alias("v"), F.least(order("a"), F.col("least"))["v"].alias("to"))))
+        first, second = (moves[-1].select(F.col("v").alias(c), F.col("to").alias(f"to_{c}")) for c in "ab")
+        moved = links.join(first, "a").join(second, "b").select(F.col("to_a").alias("a"), F.col("to_b").alias("b"))
+        links = materialize(moved.where("a != b").distinct())
+    roots = links.coalesce(1).mapInPandas(finish, f"v {kind}, to {kind}")
+    for move in reversed(moves):
+        later = roots.select(F.col("v").alias("to"), F.col("to").alias("root"))
+        roots = materialize(move.join(later, "to", "left").select("v", F.coalesce("root", "to").alias("to")))
+    return roots.select(F.col("v").alias("node"), F.col("to").alias("root"))
 
 
 def spanning_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Links (places of two sets) that connect what similar pairs connect, by exact comparison."""
-    sizes = np.array([len(s) for s in sets])
-    _, term, df = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    place = np.argsort([len(s) for s in sets], kind="stable")  # partners of a set follow it within a range
+    sizes = np.array([len(sets[p]) for p in place])
+    offsets = np.concatenate(([0], np.cumsum(sizes)))
+    _, term, df = np.unique(np.concatenate([sets[p] for p in place]), return_inverse=True, return_counts=True)
     rank = np.empty(len(df), np.int64)
     rank[np.argsort(df, kind="stable")] = np.arange(len(df))  # rarest first
-    docs = [np.sort(t) for t in np.split(rank[term], np.cumsum(sizes)[:-1])]
+    term = rank[term]
     # similar sets share one of their first n - ceil(0.8 n) + 1 terms in this order
-    heads = [d[: len(d) - -(-PERCENT * len(d) // 100) + 1] for d in docs]
-    owner, head = np.repeat(np.arange(len(docs)), [len(h) for h in heads]), np.concatenate(heads)
+    heads = [np.sort(term[a:b])[: b - a - -(-PERCENT * (b - a) // 100) + 1] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+    owner, head = np.repeat(np.arange(len(place)), [len(h) for h in heads]), np.concatenate(heads)
     by_term = np.argsort(head, kind="stable")
     owner, begin = owner[by_term], np.searchsorted(head[by_term], np.arange(len(df) + 1))
-    root, links = np.arange(len(docs)), []
-    for i, doc in enumerate(docs):
-        lists = [owner[begin[t] : begin[t + 1]] for t in heads[i] if begin[t + 1] - begin[t] > 1]
-        if not lists:
-            continue
-        near = np.zeros(len(docs), bool)
-        for x in lists:
-            near[x] = True
-        near[: i + 1] = False
-        near &= (100 * np.minimum(sizes, sizes[i]) >= PERCENT * np.maximum(sizes, sizes[i])) & (root != root[i])
-        while near.any():
-            j = int(near.argmax())
-            near[j] = False
-            common = len(doc) + len(docs[j]) - len(np.union1d(doc, docs[j]))
-            if 100 * common >= PERCENT * (len(doc) + len(docs[j]) - common):
-                links.append((i, j))
-                root[root == root[j]] = root[i]
-                near &= root != root[i]
+    last = np.searchsorted(sizes, 100 * sizes // PERCENT, "right")
+    root, links, marked = np.arange(len(place)), [], np.zeros(len(df), bool)
+    for i, rarest in enumerate(heads):
+        near = np.zeros(last[i] - i, bool)  # of the sets i, i + 1, ...
+        for t in rarest:
+            found = owner[begin[t] : begin[t + 1]]
+            if len(found) > 1:
+                near[found[(found > i) & (found < last[i])] - i] = True
+        marked[term[offsets[i] : offsets[i + 1]]] = True
+        for most in (8, len(near)):  # a link to a few partners often settles the others
+            near &= root[i : last[i]] != root[i]
+            others = i + np.flatnonzero(near)[:most]
+            if len(others):
+                ends = np.cumsum(sizes[others])
+                theirs = term[np.arange(ends[-1]) + np.repeat(offsets[others] - ends + sizes[others], sizes[others])]
+                common = np.add.reduceat(marked[theirs], ends - sizes[others], dtype=np.int64)
+                near[others - i] = False
+                similar = others[100 * common >= PERCENT * (sizes[i] + sizes[others] - common)]
+                joined, first = np.unique(root[similar], return_index=True)
+                links += [(int(place[i]), int(place[o])) for o in similar[first]]
+                root[np.isin(root, joined)] = root[i]
+        marked[term[offsets[i] : offsets[i + 1]]] = False
     return links
 
 
