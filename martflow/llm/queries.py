@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.llm import decontamination, mixing, personal_data, quality_rules, secret_scan, similarity_join
+from martflow.llm import decontamination, importance, mixing, personal_data, quality_rules, secret_scan, similarity_join, toxicity, web_archive
 from martflow.sources.landing import read_landed
 from martflow.sources.tables import materialize
 
@@ -75,3 +75,43 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and near-duplicate group of each document."""
     return similarity_join.near_duplicate_groups(read_landed(spark, data_dir, "documents"))
+
+
+def _held_out(folds: int) -> Column:
+    """Whether a document is kept from training, by its id alone."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == 2
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document; a quarter of the labels is kept from training."""
+    docs, labels = read_landed(spark, data_dir, "documents").select("doc_id", "text"), read_landed(spark, data_dir, "labels")
+    model = toxicity.fit_on(docs, labels.where(~_held_out(4)))
+    scored = toxicity.score_toxicity(docs, model, into="score")
+    return scored.select("doc_id", _held_out(4).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is in a sample that resembles those labelled good."""
+    docs, labels = read_landed(spark, data_dir, "documents").select("doc_id", "text"), read_landed(spark, data_dir, "labels")
+    good = labels.groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
+    sampled = importance.resample(docs.join(good, "doc_id", "left"), F.col("good"))
+    return sampled.select("doc_id", "sample.log_weight", "sample.key", "sample.kept")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page as read back from web archives through their index."""
+    pages, folder = read_landed(spark, data_dir, "pages").select("page_id", "url", "html"), web_archive.new_folder(spark)
+    captures = web_archive.write_archives(web_archive.find_copies(pages), folder)
+    directory = web_archive.build_index(captures, folder)
+    back = web_archive.read_captures(captures, directory, folder)
+
+    def page(header: str) -> Column:
+        return F.expr(f"try_cast(regexp_extract(headers['{header}'], '^<urn:page:(.*)>$', 1) as bigint)")
+
+    response = F.col("headers")["WARC-Type"] == "response"
+    digest = F.when(response, F.sha2("payload", 256)).otherwise(F.substring(F.col("headers")["WARC-Payload-Digest"], 8, 64))
+    size = F.when(response, F.length("payload")).otherwise(F.col("headers")["X-Payload-Length"])
+    return back.select(
+        page("WARC-Record-ID").alias("page_id"), size.cast("long").alias("payload_bytes"), digest.alias("payload_digest"),
+        F.col("headers")["WARC-Type"].alias("record_type"), page("WARC-Refers-To").alias("refers_to"),
+    )

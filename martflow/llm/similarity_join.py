@@ -13,8 +13,8 @@ The work then goes in steps, none of which lists all pairs of a group:
    that has too few other shingles to be sure of a shared part signs with all of them too.
 2. Sets that share a signature are joined to the least of them. The components of these
    links are clusters: every similar pair lies inside one.
-3. Each cluster's texts are compared exactly. Clusters are split into blocks of bounded
-   size, and each pair of blocks is one task's work. It looks up partners by their rarest
+3. Each cluster's texts are compared exactly. Large clusters are split by set size, then into
+   blocks of bounded size, and each pair of blocks is one task's work. It looks up partners by their rarest
    shingles, compares only sets that are not connected yet, and returns a spanning forest.
 
 Equal sets are merged by a 128-bit fingerprint before all this.
@@ -226,6 +226,17 @@ def spanning_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     return links
 
 
+def _likely(docs: DataFrame, members: DataFrame, slots: int = 1 << 20) -> DataFrame:
+    """``docs`` without most of those that are no members, so that fewer texts are shuffled. Ids are
+    hashed to ``slots`` places, which bounds what is sent to every task."""
+
+    def slot(c: str):
+        return F.pmod(F.xxhash64(c), F.lit(slots)).alias("slot")
+
+    taken = F.broadcast(members.select(slot("first")).distinct())
+    return docs.select("*", slot("doc_id")).join(taken, "slot", "left_semi").drop("slot")
+
+
 def near_duplicate_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", words: int = 5) -> DataFrame:
     """(doc_id, n_shingles, component_id): one row per document.
 
@@ -245,10 +256,15 @@ def near_duplicate_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str
 
     equal = materialize(described.where("n > 0 and doc_id is not null").groupBy("f1", "f2").agg(F.min("doc_id").alias("first"), F.min("n").alias("n")))
     members = materialize(equal.join(clusters, equal["f1"] == clusters["node"]).select("first", "n", F.col("root").alias("cluster")))
-    blocks = members.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"), F.count("*").alias("m")).where("m > 1")
-    placed = members.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("first"), F.col("blocks")))
-    placed = placed.select("first", "cluster", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
-    placed = placed.select("first", "cluster", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    large = members.groupBy("cluster").agg((F.sum("n") > BLOCK_SHINGLES).alias("large"))
+    sizes = F.sequence(F.floor(F.log2("n")), F.floor(F.log2(F.col("n") * 100 / PERCENT)))
+    members = materialize(members.join(large, "cluster").select(
+        "first", "n", "cluster", F.explode(F.when(F.col("large"), sizes).otherwise(F.array(F.lit(0).cast("long")))).alias("size"))
+    )
+    blocks = members.groupBy("cluster", "size").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"), F.count("*").alias("m"))
+    placed = members.join(blocks.where("m > 1"), ["cluster", "size"]).withColumn("block", F.pmod(F.xxhash64("first"), F.col("blocks")))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    placed = placed.select("first", "cluster", "size", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("first")
@@ -257,8 +273,9 @@ def near_duplicate_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str
         return pd.DataFrame({"a": ids[[i for i, _ in pairs]], "b": ids[[j for _, j in pairs]]})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = placed.join(docs, placed["first"] == docs["doc_id"]).select("first", "cluster", "i", "j", "text")
-    links = texts.groupBy("cluster", "i", "j").applyInPandas(compare, f"a {kind}, b {kind}")
+    wanted = _likely(docs, members)
+    texts = placed.join(wanted, placed["first"] == wanted["doc_id"]).select("first", "cluster", "size", "i", "j", "text")
+    links = texts.groupBy("cluster", "size", "i", "j").applyInPandas(compare, f"a {kind}, b {kind}")
     joined = components(links)
     least = joined.groupBy("root").agg(F.min("node").alias("least"))
     groups = joined.join(least, "root").select(F.col("node").alias("first"), "least")
