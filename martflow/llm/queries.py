@@ -8,7 +8,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.llm import decontamination, importance, mixing, personal_data, quality_rules, secret_scan, similarity_join, toxicity, web_archive
+from martflow.llm import (
+    decontamination,
+    importance,
+    language_model,
+    mixing,
+    personal_data,
+    quality_rules,
+    secret_scan,
+    similarity_join,
+    toxicity,
+    web_archive,
+)
 from martflow.sources.landing import read_landed
 from martflow.sources.tables import materialize
 
@@ -115,3 +126,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         page("WARC-Record-ID").alias("page_id"), size.cast("long").alias("payload_bytes"), digest.alias("payload_digest"),
         F.col("headers")["WARC-Type"].alias("record_type"), page("WARC-Refers-To").alias("refers_to"),
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of each document; a seventh of the documents is kept from training."""
+    scored = language_model.score_texts(read_landed(spark, data_dir, "documents"), ~_held_out(7))
+    return scored.select("doc_id", _held_out(7).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
