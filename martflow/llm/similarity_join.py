@@ -11,9 +11,11 @@ The work then goes in steps, none of which lists all pairs of a group:
 
 1. Shingles that many documents share (license lines, quoted passages) sign nothing; a set
    that has too few other shingles to be sure of a shared part signs with all of them too.
-2. Sets that share a signature are joined to the least of them. The components of these
-   links are clusters: every similar pair lies inside one.
-3. Each cluster's texts are compared exactly. Large clusters are split by set size, then into
+2. Sets that share a signature meet at the least of them with one parity bit for each of about
+   as many cells as they have shingles. Parities differ in no more cells than sets do in
+   shingles, so most pairs that share a passage only are ruled out there, and no similar pair.
+3. The components of what is left are clusters: every similar pair lies inside one.
+4. Each cluster's texts are compared exactly. Large clusters are split by set size, then into
    blocks of bounded size, and each pair of blocks is one task's work. It looks up partners by their rarest
    shingles, compares only sets that are not connected yet, and returns a spanning forest.
 
@@ -23,6 +25,7 @@ Equal sets are merged by a 128-bit fingerprint before all this.
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,12 +40,17 @@ from martflow.sources.tables import materialize
 
 #: Two sets link when 100 * intersection >= PERCENT * union.
 PERCENT = 80
-#: Growth from one size band to the next, and parts per band beyond k, as a share of k.
-BAND, SPARE = 1.5, 0.15
+#: Growth from one size band to the next.
+BAND = 1.5
+#: Parts per band beyond k, as a share of k: enough that a set of ordinary words fills more than k,
+#: and for sets that do not, parts so narrow that nearly every shingle has its own.
+SPARE, NARROW = 0.4, 3.0
 #: A shingle in at least this share of documents signs nothing.
 FREQUENT = 0.002
 #: Shingles in one block of a cluster; a task holds two blocks.
 BLOCK_SHINGLES = 3_000_000
+#: Sets that are compared by parities in one group; a larger group stays together unexamined.
+MOST_MET = 4096
 
 _EDGES = [1]
 while _EDGES[-1] < 1 << 40:
@@ -55,12 +63,18 @@ def _fingerprint(s: np.ndarray) -> tuple[int, int]:
     return tuple(int(x) for x in np.array(both, np.uint64).view(np.int64))
 
 
+def parities(s: np.ndarray) -> bytes:
+    """Whether each cell holds an odd number of shingles; cells are a power of two, at least the set's size."""
+    cells = max(64, 1 << (len(s) - 1).bit_length()) if len(s) else 64
+    return np.packbits(np.bincount((s & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1).tobytes()
+
+
 @functools.cache
 def _cuts(parts: int) -> np.ndarray:
     return np.array([i * 2**64 // parts for i in range(1, parts)], np.uint64)
 
 
-def _sign(s: np.ndarray, size: int, kind: int) -> tuple[list[np.ndarray], list[int]]:
+def _sign(s: np.ndarray, size: int, kind: int, spare: float = SPARE) -> tuple[list[np.ndarray], list[int]]:
     """Signatures by the shingles ``s`` of a set with ``size`` of them; bands where too few parts are filled."""
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(s), dtype=np.uint64)))
     own, signatures, short = int(np.searchsorted(_EDGES, size, "right")) - 1, [], []
@@ -68,10 +82,10 @@ def _sign(s: np.ndarray, size: int, kind: int) -> tuple[list[np.ndarray], list[i
         most = 2 * (_EDGES[band + 1] - 1) * (100 - PERCENT) // (100 + PERCENT)
         if not most or (band > own and 100 * size // PERCENT < _EDGES[band]):
             continue  # only equal sets are similar, or no partner in the next band is
-        parts = most + 2 + int(most * SPARE)
+        parts = most + 2 + int(most * spare)
         at = np.concatenate(([0], np.searchsorted(s, _cuts(parts)), [len(s)]))
         filled = np.diff(at) > 0
-        place = np.arange(parts, dtype=np.uint64) + np.uint64((band * 2 + kind) << 40)
+        place = np.arange(parts, dtype=np.uint64) + np.uint64((band * 4 + kind) << 40)
         signatures.append(mix(mix(np.diff(sums[at])) + place)[filled])
         if filled.sum() <= most:
             short.append(band)
@@ -86,9 +100,11 @@ def signatures(s: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     if len(frequent):
         rare = s[frequent[np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)] != s]
     found, short = _sign(rare, len(s), 0)
-    if short:
-        more, empty = _sign(s, len(s), 1)
-        found += [*more, np.array(empty, np.uint64)]  # sets with too few filled parts meet by band
+    for kind, spare in ((1, SPARE), (2, NARROW)):
+        if short:
+            more, short = _sign(s, len(s), kind, spare)
+            found += more
+    found.append(np.array(short, np.uint64))  # sets with too few filled parts even so meet by band
     return np.concatenate(found) if found else s[:0]
 
 
@@ -98,7 +114,7 @@ def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
 
 
 def describe(docs: DataFrame, words: int) -> DataFrame:
-    """(doc_id, n, f1, f2, common): size and fingerprint of each set. One row per batch also lists
+    """(doc_id, n, f1, f2, odd, common): size, fingerprint and parities of each set. One row per batch also lists
     the shingles that many documents of the batch share."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,12 +128,12 @@ def describe(docs: DataFrame, words: int) -> DataFrame:
             prints = [_fingerprint(s) for s in sets]
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array([p[0] for p in prints], pa.int64()),
-                pa.array([p[1] for p in prints], pa.int64()),
+                pa.array([p[1] for p in prints], pa.int64()), pa.array([parities(s) for s in sets], pa.binary()),
                 pa.array(common, pa.list_(pa.struct([("h", pa.int64()), ("c", pa.int64())]))),
-            ], ["doc_id", "n", "f1", "f2", "common"])
+            ], ["doc_id", "n", "f1", "f2", "odd", "common"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"doc_id {kind}, n bigint, f1 bigint, f2 bigint, common array<struct<h:bigint,c:bigint>>")
+    return docs.mapInArrow(run, f"doc_id {kind}, n bigint, f1 bigint, f2 bigint, odd binary, common array<struct<h:bigint,c:bigint>>")
 
 
 def candidate_links(docs: DataFrame, words: int, frequent: np.ndarray) -> DataFrame:
@@ -142,6 +158,51 @@ def candidate_links(docs: DataFrame, words: int, frequent: np.ndarray) -> DataFr
     return rows.withColumn("b", F.min("f").over(W.partitionBy("s"))).where("f != b").select(F.col("f").alias("a"), "b").distinct()
 
 
+def possible_links(sizes: np.ndarray, odd: list[bytes]) -> list[tuple[int, int]]:
+    """Links (places of two sets) that connect all pairs which can be similar by size and parities."""
+    root, links, widths = np.arange(len(odd)), [], np.array([len(o) for o in odd])
+    for width in np.unique(widths):
+        wide = np.flatnonzero(widths >= width)
+        # folding halves onto each other gives the parities of fewer cells
+        cells = np.array([np.bitwise_xor.reduce(np.frombuffer(odd[i], np.uint64).reshape(-1, width // 8), axis=0) for i in wide])
+        for at in np.flatnonzero(widths[wide] == width):
+            i = wide[at]
+            left = np.flatnonzero(root[wide] != root[i])
+            if not len(left):
+                continue
+            apart, others = np.bitwise_count(cells[left] ^ cells[at]).sum(axis=1, dtype=np.int64), wide[left]
+            near = apart * (100 + PERCENT) <= (sizes[i] + sizes[others]) * (100 - PERCENT)
+            near &= 100 * np.minimum(sizes[i], sizes[others]) >= PERCENT * np.maximum(sizes[i], sizes[others])
+            joined, first = np.unique(root[others[near]], return_index=True)
+            links += [(int(i), int(o)) for o in others[near][first]]
+            root[np.isin(root, joined)] = root[i]
+    return links
+
+
+def sift(links: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) among the sets that meet at one ``b`` of ``links``, without most pairs that are not
+    similar. ``sets`` has the columns f1, n and odd."""
+
+    def links_of(group: Iterator[tuple]) -> Iterator[tuple[int, int]]:
+        met = list(itertools.islice(group, MOST_MET))
+        more = next(group, None)
+        if more:
+            yield from ((row[1], met[0][1]) for row in itertools.chain(met[1:], [more], group))
+        elif len(met) > 1:
+            yield from ((met[i][1], met[j][1]) for i, j in possible_links(np.array([m[2] for m in met]), [m[3] for m in met]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = itertools.chain.from_iterable(zip(*(c.to_pylist() for c in batch.columns), strict=True) for batch in batches)
+        groups = (group for _, group in itertools.groupby(rows, key=lambda row: row[0]))
+        found = itertools.chain.from_iterable(map(links_of, groups))
+        while part := list(itertools.islice(found, 10_000)):
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*part, strict=True)], ["a", "b"])
+
+    met = links.select("b", F.explode(F.array("a", "b")).alias("f")).distinct()
+    met = met.join(sets, met["f"] == sets["f1"]).select("b", "f", "n", "odd")
+    return met.repartition("b").sortWithinPartitions("b").mapInArrow(run, "a bigint, b bigint")
+
+
 def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Nodes of the links (a, b) and the least node of each one's component."""
     nodes, ends = np.unique(np.concatenate((a, b)), return_inverse=True)
@@ -252,9 +313,10 @@ def near_duplicate_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     common = described.select(F.explode("common").alias("x")).groupBy("x.h").agg(F.sum("x.c").alias("c"))
     # at most the mean set size / FREQUENT values, whatever the number of documents
     frequent = common.where(F.col("c") >= max(8, total * FREQUENT)).select("h").toPandas()["h"].to_numpy(np.int64)
-    clusters = components(candidate_links(docs, words, np.sort(frequent.view(np.uint64))))
+    equal = materialize(described.where("n > 0 and doc_id is not null").groupBy("f1", "f2").agg(
+        F.min("doc_id").alias("first"), F.min("n").alias("n"), F.min("odd").alias("odd")))
+    clusters = components(sift(candidate_links(docs, words, np.sort(frequent.view(np.uint64))), equal))
 
-    equal = materialize(described.where("n > 0 and doc_id is not null").groupBy("f1", "f2").agg(F.min("doc_id").alias("first"), F.min("n").alias("n")))
     members = materialize(equal.join(clusters, equal["f1"] == clusters["node"]).select("first", "n", F.col("root").alias("cluster")))
     large = members.groupBy("cluster").agg((F.sum("n") > BLOCK_SHINGLES).alias("large"))
     sizes = F.sequence(F.floor(F.log2("n")), F.floor(F.log2(F.col("n") * 100 / PERCENT)))

@@ -6,6 +6,7 @@ import math
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -159,3 +160,22 @@ def test_language_model_counts_and_probabilities(spark):
     trie = language_model.Trie({(ord("a") << 8) | ord("b"): 3, (ord("a") << 8) | ord("c"): 1})
     total = sum(10 ** trie.log10((ord("a") << 8) | s) for s in range(256))
     assert total == pytest.approx(1)
+
+
+def test_parities_rule_out_no_similar_pair():
+    rng = np.random.default_rng(5)
+    sets = []
+    for size in (1, 4, 9, 10, 64, 70, 300, 1000):
+        base = rng.integers(0, 2**64, size, dtype=np.uint64)
+        for changed in (0, 1, size // 9, size // 5, size // 2):
+            own = base.copy()
+            own[:changed] = rng.integers(0, 2**64, changed, dtype=np.uint64)
+            sets += [np.unique(own), np.unique(own[size // 6 :])]
+    similar = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i])
+               if 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b))]
+    links = similarity_join.possible_links(np.array([len(s) for s in sets]), [similarity_join.parities(s) for s in sets])
+    nodes, roots = similarity_join.forest(*np.array(links).T)
+    root = dict(zip(nodes.tolist(), roots.tolist(), strict=True))
+    assert len(similar) > 50
+    assert all(root[i] == root[j] for i, j in similar)
+    assert len(set(roots.tolist())) >= 8  # sets drawn apart stay apart
