@@ -17,7 +17,7 @@ import math
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -60,9 +60,20 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
+@functools.lru_cache(maxsize=4)
+def _runs(content: bytes) -> frozenset[str]:
+    """All runs of four characters of a dictionary."""
+    text = content.decode("utf-16-le", "surrogatepass")
+    return frozenset(text[i : i + 4] for i in range(len(text) - 3))
+
+
 def difference(model: Model, window: str) -> int:
-    """Bytes that the toxic dictionary saves over the ordinary one, from -_MOST to _MOST."""
-    data = _CARRIER + _written(f" {window} ")
+    """Bytes that the toxic dictionary saves over the ordinary one, from -_MOST to _MOST. A window
+    that shares no four characters in a row with the toxic one saves none and is not compressed."""
+    padded, runs = f" {window} ", _runs(model.toxic)
+    if not any(padded[i : i + 4] in runs for i in range(len(padded) - 3)):
+        return 0
+    data = _CARRIER + _written(padded)
     saved = len(_compressor(model.ordinary).compress(data)) - len(_compressor(model.toxic).compress(data))
     return max(-_MOST, min(_MOST, saved))
 
@@ -138,6 +149,12 @@ def fit_on(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text:
     return fit(rows["_text"].tolist(), rows["_y"].tolist(), (count.get(0, 0) / total, count.get(1, 0) / total))
 
 
+@functools.lru_cache(maxsize=1)
+def _marker(model: Model) -> Callable[[str], bool]:
+    """Whether a window counts as toxic; answers are kept for the later tasks of the same process."""
+    return functools.lru_cache(500_000)(lambda w: difference(model, w) >= model.least)
+
+
 def score_toxicity(docs: DataFrame, model: Model, *, text: str = "text", into: str = "toxicity") -> DataFrame:
     """``docs`` with the probability that each whole text is toxic in column ``into`` (replaced if
     there is one). A null or empty text gets that of a text without any toxic window."""
@@ -145,7 +162,7 @@ def score_toxicity(docs: DataFrame, model: Model, *, text: str = "text", into: s
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
-        counts = functools.lru_cache(500_000)(lambda w: difference(model, w) >= model.least)
+        counts = _marker(model)
         for texts in batches:
             marked = [sum(map(counts, windows_of(t))) for t in texts.to_pylist()]
             yield pa.array([model.chance[min(n, LEVELS - 1)] for n in marked], pa.float64())
