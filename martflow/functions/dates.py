@@ -27,9 +27,17 @@ def iso_weekday(day: str | Column) -> Column:
 
 
 def whole_seconds_between(start: str | Column, end: str | Column) -> Column:
-    """Whole seconds from ``start`` to ``end``, rounded down, without any
-    time-zone shift (safe for zone-less timestamps across DST changes)."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end))
+    """Whole seconds between two zone-less timestamps, without any time-zone
+    shift: their difference is an interval, whose fields are added up."""
+    gap = _col(end) - _col(start)
+    days, hours, minutes, seconds = (F.extract(F.lit(f), gap) for f in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    return (days.cast("long") * 86400 + hours * 3600 + minutes * 60 + seconds).cast("long")
+
+
+def hour_start(time: str | Column) -> Column:
+    """A zone-less timestamp cut to its hour; ``date_trunc`` would make it a zoned one."""
+    minute, second = (F.extract(F.lit(f), _col(time)) for f in ("MINUTE", "SECOND"))
+    return _col(time) - F.make_dt_interval(mins=minute, secs=second)
 
 
 def ntz_literal(value: datetime | str) -> Column:

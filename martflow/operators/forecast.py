@@ -39,7 +39,7 @@ def monthly_units(trusted: DataFrame, last_month: int, window: int) -> DataFrame
 def brand_sales_forecast(trusted: DataFrame, last_month: int, window: int = 12) -> DataFrame:
     """(marca, ano_venda, mes_venda, forecast_qtd, last_qtd, mean_qtd, n_months) for month ``last_month + 1``."""
     sums = monthly_units(trusted, last_month, window)
-    brands = sums.select("marca").distinct()
+    brands = trusted.select("marca").distinct()  # also those without a recent sale
     # x is the month relative to the last one (-window+1 .. 0): small values keep the fit well conditioned
     calendar = brands.select("marca", F.explode(F.sequence(F.lit(1 - window), F.lit(0))).alias("x"))
     s = sums.select(F.col("marca").alias("_marca"), (F.col("m") - last_month).alias("_x"), "q")

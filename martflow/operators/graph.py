@@ -2,8 +2,9 @@
 
 Each raw sales row carrying both a brand id and a brand name links the two.
 Components are found by minimum-label propagation on DataFrames: every node
-repeatedly takes the smallest label among itself and its neighbours until
-no label changes. Each round is two shuffles over the (small) edge and label
+repeatedly takes the smallest label among itself and its neighbours, then the
+label of the node so named, which carries labels along a chain in ever longer
+steps, until no label changes. Each round is a few shuffles over the (small) edge and label
 tables; labels are checkpointed every round to the cluster's checkpoint
 folder, so lineage stays short and a lost executor recomputes one round, not
 the whole loop.
@@ -11,6 +12,7 @@ the whole loop.
 
 from __future__ import annotations
 
+import itertools
 import logging
 
 from pyspark.sql import DataFrame
@@ -22,7 +24,7 @@ from martflow.sources.tables import materialize
 log = logging.getLogger(__name__)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each node of an undirected graph with the least node of its component.
 
     ``edges`` has string columns ``src`` and ``dst``; returns (node, component).
@@ -30,15 +32,16 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = materialize(both.distinct())
     labels = materialize(both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
-    for round_no in range(max_rounds):
+    for round_no in itertools.count():
         offered = both.join(labels, both["dst"] == labels["node"]).select(F.col("src").alias("node"), "label")
-        new = materialize(labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")))
+        least = materialize(labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")))
+        further = least.select(F.col("node").alias("label"), F.col("label").alias("_next"))
+        new = materialize(least.join(further, "label").select("node", F.least("label", "_next").alias("label")))
         changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).count()
         labels = new
         log.info("components round %d: %d labels changed", round_no, changed)
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def brand_identity_components(raw: DataFrame) -> DataFrame:

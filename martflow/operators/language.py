@@ -62,8 +62,10 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def tag_untagged(posts: DataFrame) -> DataFrame:
-    """Train on tagged posts and tag those whose lang is null or 'und'."""
+    """Train on tagged posts and tag those whose lang is null or 'und'. Posts
+    without a text get a null tag and probability."""
     rows = labelled_posts(posts)
     model = train(rows)
-    todo = rows.where(F.col("lang").isNull() | (F.col("lang") == "und"))
-    return predict(model, todo)
+    untagged = F.col("lang").isNull() | (F.col("lang") == "und")
+    silent = distinct_posts(posts, ["id", "text", "lang"]).where(untagged & F.col("text").isNull())
+    return predict(model, rows.where(untagged)).unionByName(silent.select("id", "lang"), allowMissingColumns=True)

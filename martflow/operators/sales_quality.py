@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martflow.functions.dates import ntz_literal
+from martflow.functions.dates import ntz_literal, whole_seconds_between
 from martflow.functions.text import brand_key
 from martflow.sources.landing import SALES_CELLS, SALES_PREFIX, match_prefix
 
@@ -106,7 +106,7 @@ def late_file_arrivals(raw_with_source: DataFrame, files: DataFrame, late_days:
         .groupBy("file_id", "path", "landed_at")
         .agg(F.max("DATA_VENDA").alias("newest_sale"))
     )
-    lag = F.floor(F.timestamp_diff("SECOND", F.col("newest_sale"), F.col("landed_at")) / F.lit(86400)).cast("int")
+    lag = F.floor(whole_seconds_between("newest_sale", "landed_at") / F.lit(86400)).cast("int")
     return newest.select("file_id", "path", "landed_at", "newest_sale", lag.alias("lag_days")).withColumn(
         "late", F.col("lag_days") > late_days
     )

@@ -193,11 +193,16 @@ def daily_sales_refresh(spark: SparkSession, data_dir: str, store: TableStore |
 
 
 def sales_refresh_restart(spark: SparkSession, data_dir: str, store: TableStore | None = None,
-                          run_id: str = "daily") -> DataFrame:
+                          run_id: str | None = None) -> DataFrame:
     """Resumable daily refresh: stages already finished under ``run_id`` are
-    skipped, the rest run; the tables left equal one clean run."""
+    skipped, the rest run; the tables left equal one clean run. Without a
+    ``run_id`` the landed files name the run, so new or replaced files start afresh."""
     store = store or TableStore(spark)
     sheets, files = _landing(spark, data_dir)
+    if run_id is None:
+        mark = F.xxhash64("file_id", "path", "landed_at")
+        seen = files.agg(F.count("*").alias("n"), F.sum(mark.cast("decimal(38,0)")).alias("marks")).first()
+        run_id = f"files-{seen['n']}-{seen['marks']}"
     return refresh_sales(store, sheets, files, run_id=run_id)
 
 

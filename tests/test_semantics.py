@@ -8,10 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from martflow.functions.columns import lowercase_columns, union_by_name
+from martflow.functions.dates import hour_start, whole_seconds_between
 from martflow.functions.text import has_all_tokens, has_token
+from martflow.operators import forecast, language
 from martflow.operators import posts as P
 from martflow.operators import responses as R
 from martflow.operators import sales as S
+from martflow.operators.graph import connected_components
 from martflow.plans import sales as jobs
 from martflow.sources.tables import EmptyInputError
 
@@ -239,3 +242,61 @@ def test_command_line_runs_a_job(spark, data_root, tmp_path, capsys):
     assert main(["search_latest_50", f"{data_root}/sf0.001", "--store", str(tmp_path / "t"), "--until", "2024-07-01",
                  "--output", str(out)]) == 0
     assert spark.read.parquet(str(out)).columns == ["author_id", "text", "name"]
+
+
+REPLY_SCHEMA = "response_id bigint, mode string, query string, requested_at timestamp_ntz, status int, body string"
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Sao_Paulo", "America/New_York"])
+def test_times_do_not_move_with_the_session_zone(spark, zone):
+    """02:30 does not exist on that day in New York."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        row = spark.sql("select timestamp_ntz'2024-03-10 02:30:15.5' a, timestamp_ntz'2024-03-11 05:30:15.5' b").select(
+            whole_seconds_between("a", "b").alias("s"), hour_start("a").cast("string").alias("h"), hour_start("a").alias("t"))
+        assert row.schema["t"].dataType.simpleString() == "timestamp_ntz"
+        assert tuple(row.first())[:2] == (27 * 3600, "2024-03-10 02:00:00")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_reply_with_a_repeated_key_is_ok_and_a_cut_one_is_not(spark):
+    """Bodies are made up for the test."""
+    bodies = ['{"data": [{"id": "1"}], "note": 1, "note": 2}', '{"data": [{"id": "1"}], "no', "[1]", '{"meta": {}}']
+    rows = spark.createDataFrame([(i, "m", "q", None, 200, b) for i, b in enumerate(bodies)], REPLY_SCHEMA)
+    labels = {r.response_id: r.label for r in R.parse_replies(rows).collect()}
+    assert labels == {0: "ok", 1: "failed", 2: "failed", 3: "empty"}
+
+
+def test_strict_mode_names_every_failed_reply(spark):
+    rows = spark.createDataFrame([(i, "m", "q", None, 500, None) for i in range(1000, 1030)], REPLY_SCHEMA)
+    with pytest.raises(R.FailedRepliesError) as error:
+        R.validate_responses(R.parse_replies(rows), strict=True)
+    assert all(str(i) in str(error.value) for i in range(1000, 1030))
+
+
+def test_long_chain_is_one_component(spark):
+    links = spark.createDataFrame([(f"n{i:03}", f"n{i + 1:03}") for i in range(200)] + [("x", "y")], "src string, dst string")
+    found = {r.node: r.component for r in connected_components(links).collect()}
+    assert len(found) == 203
+    assert {c for n, c in found.items() if n[0] == "n"} == {"n000"}
+    assert found["y"] == "x"
+
+
+def test_brand_without_recent_sales_has_a_forecast(spark):
+    sales = spark.createDataFrame([("old", 2015, 1, 9), ("new", 2020, 1, 5)], "marca string, ano_venda int, mes_venda int, qtd_venda bigint")
+    found = {r.marca: r.forecast_qtd for r in forecast.brand_sales_forecast(sales, 2020 * 12).collect()}
+    assert set(found) == {"old", "new"}
+    assert found["old"] == 0
+
+
+def test_untagged_post_without_text_keeps_its_row(spark):
+    """Posts are made up for the test."""
+    posts = spark.createDataFrame(
+        [("1", "a", "bom dia", "pt"), ("2", "a", "good day", "en"), ("3", "a", None, None), ("4", "a", "dia", "und")],
+        "id string, author_id string, text string, lang string",
+    ).withColumn("created_at", F.lit("2024-01-01").cast("timestamp_ntz")).withColumn("ingested_at", F.col("created_at"))
+    found = {r.id: r.predicted_lang for r in language.tag_untagged(posts).collect()}
+    assert set(found) == {"3", "4"}
+    assert found["3"] is None
