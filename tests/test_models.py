@@ -73,7 +73,7 @@ def test_forecast_matches_numpy(spark, data_root):
     last = 2023 * 12 + 11
     got = {r.marca: r.forecast_qtd for r in FC.brand_sales_forecast(trusted, last, 12).collect()}
     sums = FC.monthly_units(trusted, last, 12).collect()
-    series = {}
+    series = {r.marca: {} for r in trusted.select("marca").distinct().collect()}  # every brand, sold lately or not
     for r in sums:
         series.setdefault(r.marca, {})[r.m] = r.q
     assert set(got) == set(series)
