@@ -1,172 +1,217 @@
 """Code length of documents under prediction by partial matching.
 
-The model reads a text as lower-cased words and one end. The longest context is a whole word: a
-word of the training texts has the share c / (N + V) (c: its count, N: all tokens, V: distinct
-ones), and V / (N + V) is the escape to spelling. New words are spelled by a byte-context trie
-inside the word. Each context gives its symbols their counts and escapes with its number of
-distinct symbols; shorter contexts exclude the symbols that the longer ones have already offered.
+Every byte of a text, white space included, and one end are coded after the bytes before them, across
+word boundaries. Each context gives its symbols their training counts and escapes with its
+number of distinct symbols; shorter contexts exclude the symbols that longer ones have offered.
 
-The pretrained model adapts to each text: after i tokens, of which n were the word, its chance is
-(n + adapt * p) / (i + adapt), where p is the pretrained one. The sum does not depend on the order.
+The pretrained model adapts to each text: a byte with share p, seen n times after the i earlier
+uses of its longest context in the same text, has the chance (n + adapt * p) / (i + adapt).
 
-Word counts are aggregated and joined by hash, so they may grow with the corpus. Only the trie is
-sent to the tasks: at most ``most_nodes`` windows of bytes, shortened if there are more.
+Counts of windows (a context and its symbol) are a table, aggregated and joined by key, so contexts keep
+their length at every size. Texts are dealt to groups; each asks once for each of its windows and words.
 """
 
 from __future__ import annotations
 
-import functools
-import math
-from collections import defaultdict
+import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.llm.hashing import chunks, word_hashes
-from martflow.sources.tables import materialize
-
-#: Stands for the end of a text among word hashes.
-END = -1
-_LOWER, _SPACES = bytes(range(256)).lower(), b"\t\n\x0b\x0c\r"
-_FLAT = bytes(0x20 if b in _SPACES else _LOWER[b] for b in range(256))
-
-
-def byte_windows(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte of each word, and a space after it, with the three bytes before it as one number
-    (zeros before the word), and where each word begins."""
-    data = np.frombuffer(b"".join(b"\0\0\0" + w + b" " for w in words), np.uint8).astype(np.int64)
-    sizes = np.array([len(w) + 1 for w in words])
-    begins = np.cumsum(sizes) - sizes
-    at = np.arange(sizes.sum()) + np.repeat(3 * np.arange(1, len(words) + 1), sizes)
-    return (data[at - 3] << 24) | (data[at - 2] << 16) | (data[at - 1] << 8) | data[at], begins
-
-
-class Trie:
-    """Contexts of up to three bytes, from counts of byte windows."""
-
-    def __init__(self, windows: dict[int, int]):
-        self.windows = windows
-
-    @functools.cached_property
-    def contexts(self) -> list[dict[int, dict[int, int]]]:
-        """Per number of context bytes: symbol counts of each context."""
-        levels: list[dict[int, dict[int, int]]] = [defaultdict(lambda: defaultdict(int)) for _ in range(4)]
-        for window, n in self.windows.items():
-            for k in range(4):
-                levels[k][(window >> 8) & ((1 << 8 * k) - 1)][window & 255] += n
-        return levels
-
-    @functools.cached_property
-    def _known(self) -> dict[int, float]:
-        return {}
-
-    def log10(self, window: int) -> float:
-        """Log probability of the window's last byte after the others."""
-        if window not in self._known:
-            self._known[window] = self._log10(window)
-        return self._known[window]
-
-    def _log10(self, window: int) -> float:
-        symbol, total, offered = window & 255, 0.0, set()
-        for k in (3, 2, 1, 0):
-            counts = self.contexts[k].get((window >> 8) & ((1 << 8 * k) - 1), {})
-            left = {s: n for s, n in counts.items() if s not in offered}
-            if left:
-                weight = sum(left.values()) + len(left)
-                if symbol in left:
-                    return total + math.log10(left[symbol] / weight)
-                total += math.log10(len(left) / weight)
-                offered |= left.keys()
-        return total - math.log10(256 - len(offered))
-
-
-def _distinct_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-    """Hash, count and bytes of each distinct word."""
-    hashes, _ = word_hashes(texts)
-    values, first, counts = np.unique(hashes, return_index=True, return_counts=True)
-    words = b" ".join(texts).translate(_FLAT).split()
-    return values.view(np.int64), counts, [words[i] for i in first]
-
-
-def learn_trie(texts: DataFrame, most_nodes: int = 2_000_000) -> Trie:
-    """Trie over the words of the column ``text``, each word counted once per chunk of text."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+from martflow.sources.tables import checkpoint_dir
+
+#: Bytes of the longest context.
+CONTEXT = 5
+#: Stand before and after each text; UTF-8 has neither.
+_BEFORE, _END = b"\xfe" * CONTEXT, b"\xff"
+_GROUP_BYTES, _LEAST_GROUPS = 1 << 25, 12
+_WORD = np.uint64(1 << 63)  # marks word hashes among keys; windows are not negative
+
+
+def byte_windows(texts: list[bytes]) -> np.ndarray:
+    """Each byte of each text, and its end, with the ``CONTEXT`` bytes before it as one number."""
+    data = np.frombuffer(b"".join(_BEFORE + t + _END for t in texts), np.uint8)
+    windows = np.zeros(max(0, len(data) - CONTEXT), np.int64)
+    for i in range(CONTEXT + 1):
+        windows <<= 8
+        windows |= data[i : i + len(windows)]
+    return windows if len(texts) == 1 else windows[data[CONTEXT:] != _BEFORE[0]]
+
+
+def _word_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    hashes, bounds = word_hashes(texts)
+    return (hashes | _WORD).view(np.int64), bounds
+
+
+def _starts(values: np.ndarray) -> np.ndarray:
+    """Whether each of the sorted values differs from the one before."""
+    return np.concatenate(([True], values[1:] != values[:-1]))[: len(values)]
+
+
+def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order and the sum of ``n`` of each."""
+    order = np.argsort(keys, kind="stable")
+    keys, first = keys[order], np.flatnonzero(_starts(keys[order]))
+    return keys[first], np.add.reduceat(n[order], first) if len(first) else n
+
+
+def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Place of each wanted value among sorted keys, -1 if it is missing."""
+    if not len(keys):
+        return np.full(len(wanted), -1)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, at, -1)
+
+
+@dataclass
+class Level:
+    """Counts of all windows with contexts of one length, and the sum and number of symbols of each context."""
+
+    windows: np.ndarray
+    counts: np.ndarray
+
+    def __post_init__(self):
+        self.first = np.flatnonzero(_starts(self.windows >> 8))
+        self.contexts = self.windows[self.first] >> 8
+        self.totals = np.add.reduceat(self.counts, self.first) if len(self.first) else self.counts
+        self.kinds = np.diff(np.append(self.first, len(self.windows)))
+
+
+def levels(windows: np.ndarray, counts: np.ndarray, lengths: range) -> list[Level]:
+    """One level for each length of context."""
+    return [Level(*_summed(windows & ((1 << 8 * (k + 1)) - 1), counts)) for k in lengths]
+
+
+def chances(model: list[Level], wanted: np.ndarray) -> np.ndarray:
+    """Probability of the last byte of each window after the others; ``model`` starts at no context."""
+    result, left, longer = np.ones(len(wanted)), np.arange(len(wanted)), np.full(len(wanted), -1)
+    for k in range(len(model) - 1, -1, -1):
+        level, mask = model[k], (1 << 8 * (k + 1)) - 1
+        window = wanted[left] & mask
+        context, found = _places(level.contexts, window >> 8), _places(level.windows, window)
+        known = context >= 0
+        at, context, hit = left[known], context[known], found[known]
+        total, kinds, before = level.totals[context], level.kinds[context], longer[at]
+        if (before >= 0).any():  # leave out what the longer context has offered
+            above = model[k + 1]
+            offered = np.add.reduceat(level.counts[_places(level.windows, above.windows & mask)], above.first)
+            total = np.where(before >= 0, total - offered[before], total)
+            kinds = np.where(before >= 0, kinds - above.kinds[before], kinds)
+        some = kinds > 0
+        result[at[some]] *= np.where(hit >= 0, level.counts[hit], kinds)[some] / (total + kinds)[some]
+        longer[at] = context
+        left = left[found < 0]
+    result[left] /= 256 - len(model[0].windows)
+    return result
+
+
+def adapted(windows: np.ndarray, keys: np.ndarray, chance: np.ndarray, adapt: float) -> float:
+    """Log10 probability of one text, given its windows and the pretrained chance of each key."""
+    windows = np.sort(windows)
+    at, new = np.arange(len(windows)), _starts(windows)
+    p = chance[np.searchsorted(keys, windows[new])][np.cumsum(new) - 1]
+    seen = at - np.maximum.accumulate(np.where(new, at, 0))
+    used = at - np.maximum.accumulate(np.where(_starts(windows >> 8), at, 0))
+    return float(np.log10((seen + adapt * p) / (used + adapt)).sum())
+
+
+def _ask(table: pa.Table) -> pa.Table:
+    """Distinct windows and words of a group of texts, with their uses in training texts."""
+    found = []
+    for wanted in (True, False):
+        texts = table["text"].filter(pc.equal(table["learn"], wanted)).to_pylist()
+        for _, run in chunks(texts, 1 << 22):
+            for keys in (byte_windows(run), _word_keys(run)[0]):
+                keys = np.sort(keys)
+                first = np.flatnonzero(_starts(keys))
+                found.append((keys[first], np.diff(np.append(first, len(keys))) * wanted))
+    keys, n = _summed(*map(np.concatenate, zip(*found, strict=True)))
+    return pa.table({"part": pa.array(np.full(len(keys), table["part"][0].as_py())), "key": keys, "n": n})
+
+
+def count_keys(rows: DataFrame) -> DataFrame:
+    """(part, key, n) for the texts of each ``part``: every use in a text with ``learn`` counts."""
+    return rows.select("part", "text", "learn").groupBy("part").applyInArrow(_ask, "part bigint, key bigint, n bigint")
+
+
+def window_chances(asked: DataFrame) -> DataFrame:
+    """(key, value): the probability of each window of ``asked``. A task sees all windows that share the last
+    two bytes of context together; shorter contexts have 65,536 windows at most, which are sent to all."""
+    asked = asked.where("key >= 0")
+    short = asked.where("n > 0").groupBy(F.col("key").bitwiseAND(0xFFFF).alias("key")).agg(F.sum("n").alias("n")).toPandas()
+    short = levels(short["key"].to_numpy(np.int64), short["n"].to_numpy(np.int64), range(2))
+
+    def score(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        model = short + levels(keys[n > 0], n[n > 0], range(2, CONTEXT + 1))
+        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(chances(model, keys).astype(np.float32).astype(float))], ["key", "value"])
+
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            for _, run in chunks(batch["text"].to_pylist(), 1 << 23):
-                words = _distinct_words(run)[2]
-                if words:
-                    value, n = np.unique(byte_windows(words)[0], return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(value), pa.array(n)], ["w", "n"])
-
-    windows = materialize(texts.select("text").mapInArrow(count, "w bigint, n bigint").groupBy("w").agg(F.sum("n").alias("n")))
-    for context in (0xFFFFFFFF, 0xFFFFFF, 0xFFFF):  # two bytes have 65,536 windows at most
-        windows = windows.groupBy(F.col("w").bitwiseAND(context).alias("w")).agg(F.sum("n").alias("n"))
-        if windows.count() <= most_nodes:
-            break
-    rows = windows.toPandas()
-    return Trie(dict(zip(rows["w"].tolist(), rows["n"].tolist(), strict=True)))
-
-
-def score_texts(docs: DataFrame, training: Column, *, doc_id: str = "doc_id", text: str = "text", adapt: float = 200.0) -> DataFrame:
+            held.append((batch["key"].to_numpy(), batch["n"].to_numpy()))
+            size += len(batch)
+            if size >= 1 << 19:
+                keys, n = map(np.concatenate, zip(*held, strict=True))
+                ends = np.flatnonzero(np.diff((keys >> 8) & 0xFFFF))
+                cut = ends[-1] + 1 if len(ends) else 0
+                if cut:
+                    yield score(keys[:cut], n[:cut])
+                held, size = [(keys[cut:], n[cut:])], 0
+        if held:
+            yield score(*map(np.concatenate, zip(*held, strict=True)))
+
+    recent = F.shiftright("key", 8).bitwiseAND(0xFFFF)
+    counts = asked.groupBy("key").agg(F.sum("n").alias("n")).withColumn("recent", recent)
+    return counts.repartition("recent").sortWithinPartitions("recent").select("key", "n").mapInArrow(stream, "key bigint, value double")
+
+
+def score_texts(docs: DataFrame, training: Column, *, doc_id: str = "doc_id", text: str = "text", adapt: float = 20.0) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for each id.
 
     ``training`` marks the rows to learn from (null: not). ``score`` is the log10 probability of the
-    whole text, ``base_score`` that under single words with one added to each count. A null or
-    empty text is its end alone. Rows that repeat an id, null included, are scored together.
+    whole text, byte by byte; ``base_score`` is that of its lower-cased words under single words with one
+    added to each count. A null or empty text is its end alone. Rows that repeat an id, null included, are added up.
     """
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("learn"))
-    trie = docs.sparkSession.sparkContext.broadcast(learn_trie(rows.where("learn")))
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, learn = batch["text"].to_pylist(), batch["learn"].to_pylist()
-            for wanted in (True, False):
-                for _, run in chunks([t for t, y in zip(texts, learn, strict=True) if y == wanted], 1 << 23):
-                    hashes, counts, words = _distinct_words(run)
-                    if words:
-                        windows, begins = byte_windows(words)
-                        value, place = np.unique(windows, return_inverse=True)
-                        logs = np.array([trie.value.log10(w) for w in value.tolist()])[place]
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(hashes), pa.array(counts * wanted), pa.array(np.add.reduceat(logs, begins))], ["h", "c", "spelled"])
-
-    vocabulary = rows.select("text", "learn").mapInArrow(spell, "h bigint, c bigint, spelled double")
-    vocabulary = materialize(vocabulary.groupBy("h").agg(F.sum("c").alias("c"), F.max("spelled").alias("spelled")))
-    ends = rows.where("learn").count()
-    known = vocabulary.where("c > 0").agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    tokens, distinct = known[0] + ends, known[1] + (ends > 0)
+    size, ends = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count_if("learn")).first()
+    parts = max(_LEAST_GROUPS, -(-size // _GROUP_BYTES))
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("id", "text"), F.lit(parts)))
+
+    folder = f"{checkpoint_dir(docs.sparkSession)}/language-model-{uuid.uuid4().hex}"
+    count_keys(rows).write.parquet(folder)
+    docs.sparkSession._jvm.System.gc()  # Spark then frees the disk of the shuffled texts
+    asked = docs.sparkSession.read.schema("part bigint, key bigint, n bigint").parquet(folder)
+    words = asked.where("key < 0").groupBy("key").agg(F.sum("n").cast("double").alias("value"))
+    known = words.where("value > 0").agg(F.coalesce(F.sum("value"), F.lit(0.0)), F.count("*")).first()
+    tokens, distinct = int(known[0]) + ends, known[1] + (ends > 0)
+    answers = asked.select("part", "key").join(window_chances(asked).unionByName(words), "key")
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, values = answers["key"].to_numpy(), answers["value"].to_numpy()
+        order = np.argsort(keys)
+        keys, values = keys[order], values[order]
+        split = np.searchsorted(keys, 0)
+        n_tokens, n_known, base, scores = [], [], [], []
+        for _, run in chunks(texts["text"].to_pylist(), 1 << 22):
+            used, bounds = _word_keys(run)
+            c = values[np.searchsorted(keys[:split], used)]
+            for t, a, b in zip(run, bounds[:-1], bounds[1:], strict=True):
+                n_tokens.append(b - a + 1)
+                n_known.append(np.count_nonzero(c[a:b]) + (ends > 0))
+                base.append(np.log10((np.append(c[a:b], ends) + 1) / (tokens + distinct + 1)).sum())
+                scores.append(adapted(byte_windows([t]), keys[split:], values[split:], adapt))
+        return pa.table({"id": texts["id"], "n_tokens": pa.array(n_tokens, pa.int64()), "n_known": pa.array(n_known, pa.int64()),
+                         "base_score": pa.array(base, pa.float64()), "score": pa.array(scores, pa.float64())})
 
     kind = rows.schema["id"].dataType.simpleString()
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, run in chunks(batch["text"].to_pylist(), 1 << 22):
-                hashes, bounds = word_hashes(run)
-                found = [np.unique(hashes[a:b], return_counts=True) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-                owner = np.repeat(np.arange(first, first + len(run)), [len(h) + 1 for h, _ in found])
-                h = np.concatenate([np.append(h.view(np.int64), END) for h, _ in found])
-                n = np.concatenate([np.append(n, 1) for _, n in found])
-                yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(owner)), pa.array(h), pa.array(n, pa.int32())], ["id", "h", "n"])
-
-    used = rows.select("id", "text").mapInArrow(count, f"id {kind}, h bigint, n int").join(vocabulary, "h", "left")
-    c = F.when(F.col("h") == END, F.lit(ends)).otherwise(F.coalesce("c", F.lit(0)))
-    escape = math.log10(distinct / (tokens + distinct)) if tokens else 0.0
-    new = F.lit(escape) + F.coalesce("spelled", F.lit(0.0))
-    used = used.select("id", "n", c.alias("c"), F.when(c > 0, F.log10(c / F.lit(float(tokens + distinct)))).otherwise(new).alias("p"))
-    # a word's uses in one text: the model's share first, then also what the text has shown before
-    share = F.lit(adapt) * F.pow(F.lit(10.0), F.col("p"))
-    again = F.aggregate(F.sequence(F.lit(1), F.col("n") - 1), F.lit(0.0), lambda a, i: a + F.log10(share + i))
-    code = F.col("p") + math.log10(adapt) + F.when(F.col("n") > 1, again).otherwise(0.0)
-    scored = used.groupBy("id").agg(
-        F.sum("n").cast("long").alias("n_tokens"), F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).cast("long").alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        F.sum(F.col("n") * F.log10((F.col("c") + 1) / F.lit(float(tokens + distinct + 1)))).alias("base_score"),
-        F.sum(code).alias("score"),
-    )
-    places = F.sequence(F.lit(0).cast("long"), F.col("n_tokens") - 1)
-    total = F.aggregate(places, F.lit(0.0), lambda a, i: a + F.log10(F.lit(adapt) + i))
-    return scored.withColumn("score", F.col("score") - total).withColumnRenamed("id", doc_id)
+    scored = rows.select("part", "id", "text").groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
+        score, f"id {kind}, n_tokens bigint, n_known bigint, base_score double, score double")
+    return scored.groupBy(F.col("id").alias(doc_id)).agg(
+        F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        F.sum("base_score").alias("base_score"), F.sum("score").alias("score"))

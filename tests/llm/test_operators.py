@@ -157,9 +157,15 @@ def test_language_model_counts_and_probabilities(spark):
     rows = {r["doc_id"]: r for r in language_model.score_texts(docs, F.col("doc_id") < 2).collect()}
     assert (rows[2]["n_tokens"], rows[2]["n_known"], rows[2]["train_tokens"]) == (3, 2, 6)
     assert rows[2]["base_score"] == pytest.approx(math.log10(3 * 1 * 3 / 11**3))
-    trie = language_model.Trie({(ord("a") << 8) | ord("b"): 3, (ord("a") << 8) | ord("c"): 1})
-    total = sum(10 ** trie.log10((ord("a") << 8) | s) for s in range(256))
-    assert total == pytest.approx(1)
+    model = language_model.levels(language_model.byte_windows([b"abab", b"acab"]), np.ones(10, int), range(language_model.CONTEXT + 1))
+    before = int(language_model.byte_windows([b"a"])[1]) >> 8 << 8
+    assert language_model.chances(model, before + np.arange(256)).sum() == pytest.approx(1)
+
+
+def test_order_of_words_changes_the_score(spark):
+    docs = table(spark, ["the cat sat on the mat"] * 9 + ["the cat sat on the mat", "mat the on sat cat the"])
+    rows = {r["doc_id"]: r for r in language_model.score_texts(docs, F.col("doc_id") < 9).collect()}
+    assert rows[9]["score"] > rows[10]["score"] + 3 and rows[9]["base_score"] == pytest.approx(rows[10]["base_score"])
 
 
 def test_parities_rule_out_no_similar_pair():
