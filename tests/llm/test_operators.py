@@ -5,6 +5,7 @@ Card numbers, addresses, keys and insults below are made up for the tests."""
 import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -168,6 +169,33 @@ def test_order_of_words_changes_the_score(spark):
     assert rows[9]["score"] > rows[10]["score"] + 3 and rows[9]["base_score"] == pytest.approx(rows[10]["base_score"])
 
 
+def plain_chance(texts, window):
+    """Prediction by partial matching as written down, for one window of bytes."""
+    seen, chance, offered = language_model.byte_windows(texts).tolist(), 1.0, set()
+    for k in range(language_model.CONTEXT, -1, -1):
+        mask = (1 << 8 * k) - 1
+        counts = Counter(w & 255 for w in seen if (w >> 8) & mask == (window >> 8) & mask and w & 255 not in offered)
+        if window & 255 in counts:
+            return chance * counts[window & 255] / (counts.total() + len(counts))
+        if counts:
+            chance *= len(counts) / (counts.total() + len(counts))
+        offered |= set(counts)
+    return chance / (256 - len(offered))
+
+
+def test_contexts_keep_their_length_and_count_every_use(spark):
+    texts = [" ".join(words(i, 30, 40)) for i in range(12)]
+    rows = table(spark, [*texts, "w3 w5 other w7"]).withColumn("learn", F.col("doc_id") < 12)
+    found = []
+    for parts in (1, 5):
+        asked = language_model.count_keys(rows.withColumn("part", F.col("doc_id") % parts))
+        assert asked.where("key < 0").agg(F.sum("n")).first()[0] == 12 * 30
+        found.append({r["key"]: r["value"] for r in language_model.window_chances(asked).collect()})
+    assert found[0] == pytest.approx(found[1])
+    data = [t.encode() for t in texts]
+    assert found[0] == pytest.approx({w: plain_chance(data, w) for w in found[0]})
+
+
 def test_parities_rule_out_no_similar_pair():
     rng = np.random.default_rng(5)
     sets = []
