@@ -7,6 +7,7 @@ Two finders run over each text:
   ``name: x``, ``"name": "x"``, ``export NAME=x``), keeps the constants it has seen, and
   resolves values that are names of constants or sums of literals and constants. Each
   value is scored by how sensitive its target name is and how random the literal looks;
+  after an authentication scheme (``Authorization: Bearer x``) the value is what follows it;
   values at or above ``threshold`` are reported, at the place where the literal stands.
 
 Offsets are code points, ends exclusive.
@@ -41,14 +42,22 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 #: One name-value pair: an optionally quoted name, an assignment sign, then a quoted literal
 #: or a bare value, each maybe followed by more terms joined with "+".
 _TERM = r"(?:\"[^\"\n]{0,4096}\"|'[^'\n]{0,4096}'|[A-Za-z0-9_$./@!%^&*-]+)"
-_PAIR = re.compile(rf"(?<![A-Za-z0-9_.-])[\"']?([A-Za-z_][A-Za-z0-9_.-]{{0,127}})[\"']?[ \t]*(?::=|=>|[:=])[ \t]*({_TERM}(?:[ \t]*\+[ \t]*{_TERM})*)")
+#: Authentication schemes that a single token follows, not a list of parameters.
+_SCHEME = r"(?i:Bearer|Basic|Token|ApiKey|Negotiate|OAuth|DPoP|SSWS)[ \t]+"
+_TOKEN = r"(?![A-Za-z_]+=[\"'][^\"'\s])[A-Za-z0-9._~+/-]+=*"
+_PAIR = re.compile(
+    r"(?<![A-Za-z0-9_.-])[\"']?([A-Za-z_][A-Za-z0-9_.-]{0,127})[\"']?[ \t]*(?::=|=>|[:=])[ \t]*"
+    rf"(?:{_SCHEME}({_TOKEN})|({_TERM}(?:[ \t]*\+[ \t]*{_TERM})*))"
+)
 _TERMS = re.compile(_TERM)
+_SCHEMED = re.compile(_SCHEME)
 
 #: Parts of target names and how much each says that the value is a secret.
 SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "pwd": 0.9, "passphrase": 1.0, "secret": 1.0, "token": 0.9, "apikey": 1.0,
-    "api_key": 1.0, "access_key": 0.9, "private_key": 1.0, "credential": 0.9, "auth": 0.6, "signature": 0.5,
+    "api_key": 1.0, "access_key": 0.9, "private_key": 1.0, "credential": 0.9, "auth": 0.5, "signature": 0.5,
 }
+_AUTHOR = re.compile(r"author(?!i[sz])")  # authors and authorities, not authorization
 #: Values that stand for a secret without being one.
 PLACEHOLDERS = re.compile(r"(?i)^(?:changeme|example|placeholder|none|null|true|false|todo|x+|\*+|<.*>|\$\{.*\}|your.*)$")
 
@@ -56,6 +65,7 @@ PLACEHOLDERS = re.compile(r"(?i)^(?:changeme|example|placeholder|none|null|true|
 def name_weight(name: str) -> float:
     """How sensitive a target name is, from 0 to 1."""
     folded = re.sub(r"[-.]", "_", re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name)).lower()
+    folded = _AUTHOR.sub("", folded)
     return max((w for part, w in SENSITIVE.items() if part in folded), default=0.0)
 
 
@@ -68,24 +78,39 @@ def randomness(value: str) -> float:
     return min(1.0, bits / math.log2(24)) * (0.5 if kinds < 2 else 1.0)
 
 
+def secrecy(name: str, value: str) -> float:
+    """How likely the value of a name is a secret, from 0 to 1. The less the name says, the more
+    often the value has to change between kinds of characters, as random ones do."""
+    weight = name_weight(name)
+    if not weight or PLACEHOLDERS.match(value):
+        return 0.0
+    runs = len(re.findall(r"[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+", value))
+    return randomness(value) * (weight + (1 - weight) * (runs - 1) / max(1, len(value) - 1))
+
+
 def assigned_literals(text: str) -> Iterator[tuple[str, str, int, int]]:
     """(name, value, start, end) of each assignment whose value is known; constants are propagated."""
     constants: dict[str, tuple[str, int, int]] = {}
     for m in _PAIR.finditer(text):
-        value, first, last = "", None, None
-        for term in _TERMS.finditer(m[2]):
-            word, start, end = term[0], term.start() + m.start(2), term.end() + m.start(2)
+        value, first, last = (m[2], *m.span(2)) if m[2] else ("", None, None)
+        for term in _TERMS.finditer(m[3] or ""):
+            word, start, end = term[0], term.start() + m.start(3), term.end() + m.start(3)
             if word[0] in "\"'":
                 word, start, end = word[1:-1], start + 1, end - 1
+                if not value and (scheme := _SCHEMED.match(word)):
+                    word, start = word[scheme.end() :], start + scheme.end()
+                    if not word:
+                        continue
             elif word.lstrip("$") in constants:
                 word, start, end = constants[word.lstrip("$")]
             value += word
             first, last = (start, end) if first is None else (first, end if end > first else last)
-        constants[m[1]] = (value, first, last)
-        yield m[1], value, first, last
+        if first is not None:
+            constants[m[1]] = (value, first, last)
+            yield m[1], value, first, last
 
 
-def find_in_text(text: str | None, threshold: float = 0.6) -> list[dict]:
+def find_in_text(text: str | None, threshold: float = 0.55) -> list[dict]:
     """All spans of one text, ordered by start, then kind."""
     if not text:
         return []
@@ -95,8 +120,7 @@ def find_in_text(text: str | None, threshold: float = 0.6) -> list[dict]:
     if "=" in text or ":" in text:
         plain = sorted(f[1:3] for f in found)
         for name, value, start, end in assigned_literals(text):
-            weight = name_weight(name)
-            score = weight * randomness(value) if weight and not PLACEHOLDERS.match(value) else 0.0
+            score = secrecy(name, value)
             if score >= threshold and not any(s < end and start < e for s, e in plain):
                 found.append(("literal", start, end, False, score))
     order = {k: i for i, k in enumerate(KINDS)}
@@ -105,7 +129,7 @@ def find_in_text(text: str | None, threshold: float = 0.6) -> list[dict]:
             for f in sorted(unique, key=lambda f: (f[1], order[f[0]], f[2]))]
 
 
-def mark_secrets(docs: DataFrame, *, text: str = "text", threshold: float = 0.6, into: str = "secrets") -> DataFrame:
+def mark_secrets(docs: DataFrame, *, text: str = "text", threshold: float = 0.55, into: str = "secrets") -> DataFrame:
     """``docs`` with an array column ``into`` of (kind, start, end, plain, score).
 
     ``plain`` tells matches of the fixed patterns from literals that the lexer found. A

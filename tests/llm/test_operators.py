@@ -99,6 +99,25 @@ def test_secrets_follow_constants():
     assert secret_scan.find_in_text("password=short") == [] == secret_scan.find_in_text(None)
 
 
+#: Assignments made up for the test: no value is a real credential.
+SECRETS = [f'{name} = "{value}"' for name in secret_scan.SENSITIVE for value in ("Xk9$mQ2p", "q7Rt-Zw81_LmPx", "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b")]
+ORDINARY = ['auth = "basic-v2"', 'auth_mode = "oauth2-pkce"', 'author = "Ann B. Smith-Jones 1984"', 'signature = "Kind regards"', "auth: Digest-SHA256",
+            'password = "changeme"', 'credential_type = "service"', "Authorization: Basic authentication", 'signature_version = "v4"']
+
+
+def test_every_sensitive_name_can_report():
+    assert [t for t in SECRETS if not secret_scan.find_in_text(t)] == []
+    assert [t for t in ORDINARY if any(not s["plain"] for s in secret_scan.find_in_text(t))] == []
+
+
+@pytest.mark.parametrize("text", [
+    "Authorization: Bearer {}", 'curl -H "Authorization: Bearer {}" x', '{{"Authorization": "Bearer {}"}}', 'k = "{}"\nauth = "Bearer " + k', "authorization=basic {}"])
+def test_token_after_a_scheme_is_the_value(text):
+    token = "eyJhbGc9.x_Y7-qLmZ2w.Kp4"  # made up for the test
+    text = text.format(token)
+    assert [text[s["start"] : s["end"]] for s in secret_scan.find_in_text(text)] == [token]
+
+
 def test_quality_measures_and_binomial_tail(spark):
     text = "a b c a b c\nx # y\nx # y\n\n"
     row = table(spark, [text, None]).select(quality_rules.measure(F.col("text")).alias("m")).collect()
