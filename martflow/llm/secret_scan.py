@@ -40,14 +40,15 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
 #: One name-value pair: an optionally quoted name, an assignment sign, then a quoted literal
-#: or a bare value, each maybe followed by more terms joined with "+".
-_TERM = r"(?:\"[^\"\n]{0,4096}\"|'[^'\n]{0,4096}'|[A-Za-z0-9_$./@!%^&*-]+)"
+#: or a bare value, each maybe followed by more terms joined with "+". Of any length: possessive
+#: repeats keep the scan linear.
+_TERM = r"(?:\"[^\"\n]*+\"|'[^'\n]*+'|[A-Za-z0-9_$./@!%^&*-]++)"
 #: Authentication schemes that a single token follows, not a list of parameters.
 _SCHEME = r"(?i:Bearer|Basic|Token|ApiKey|Negotiate|OAuth|DPoP|SSWS)[ \t]+"
 _TOKEN = r"(?![A-Za-z_]+=[\"'][^\"'\s])[A-Za-z0-9._~+/-]+=*"
 _PAIR = re.compile(
-    r"(?<![A-Za-z0-9_.-])[\"']?([A-Za-z_][A-Za-z0-9_.-]{0,127})[\"']?[ \t]*(?::=|=>|[:=])[ \t]*"
-    rf"(?:{_SCHEME}({_TOKEN})|({_TERM}(?:[ \t]*\+[ \t]*{_TERM})*))"
+    r"(?<![A-Za-z0-9_.-])[\"']?([A-Za-z_][A-Za-z0-9_.-]*+)[\"']?[ \t]*+(?::=|=>|[:=])[ \t]*+"
+    rf"(?:{_SCHEME}({_TOKEN})|({_TERM}(?:[ \t]*+\+[ \t]*+{_TERM})*+))"
 )
 _TERMS = re.compile(_TERM)
 _SCHEMED = re.compile(_SCHEME)

@@ -5,6 +5,7 @@ Card numbers, addresses, keys and insults below are made up for the tests."""
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -118,6 +119,16 @@ def test_token_after_a_scheme_is_the_value(text):
     assert [text[s["start"] : s["end"]] for s in secret_scan.find_in_text(text)] == [token]
 
 
+def test_long_secrets_and_names_are_read_in_linear_time():
+    value = "".join(random.Random(1).choices("ABCDEFabcdef0123456789+/", k=50_000))  # made up for the test
+    for name in ("private_key", "a" * 200 + "_credential"):
+        assert [(s["start"], s["end"]) for s in secret_scan.find_in_text(f'{name} = "{value}"') if s["kind"] == "literal"] == [(len(name) + 4, len(name) + 50_004)]
+    began = time.process_time()
+    for part in ("a", "a=", "a = ", 'a="', "a='\"", "a+", "a=b+", "=\"'", " ", "a: "):
+        secret_scan.find_in_text("x=" + part * 100_000)
+    assert time.process_time() - began < 20
+
+
 def test_quality_measures_and_binomial_tail(spark):
     text = "a b c a b c\nx # y\nx # y\n\n"
     row = table(spark, [text, None]).select(quality_rules.measure(F.col("text")).alias("m")).collect()
