@@ -26,21 +26,25 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martflow.llm.hashing import mix
+
 _CARRIER = bytes(range(1, 32))
 _WORD = re.compile(r"[^\W\d_]+")
 _MOST = 24  # differences are kept within this many bytes
+_FACTORS = np.random.default_rng(7).integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)  # one min-hash each
 LEVELS = 8  # numbers of toxic windows told apart, the last standing for more
 
 
 @dataclass(frozen=True)
 class Model:
-    """Dictionary contents, the bytes saved from which a window counts as toxic, and the
-    probability for each number of such windows."""
+    """Dictionary contents, the bytes saved from which a window counts as toxic, the probability for each
+    number of such windows, and how many ordinary and toxic texts trained it, near copies left out."""
 
     toxic: bytes
     ordinary: bytes
     least: int
     chance: tuple[float, ...]
+    texts: tuple[int, int]
 
 
 def windows_of(text: str | None) -> set[str]:
@@ -84,14 +88,21 @@ def _pieces(windows: set[str]) -> set[str]:
 
 
 def _distinct_texts(texts: Sequence[str | None], labels: Sequence[int]) -> Iterator[tuple[set[str], int]]:
-    """Windows of each text, without near copies, whose shared words would pass for typical ones."""
-    seen: set[int] = set()
+    """Windows of each text, without near copies, whose shared words would pass for typical ones. A near copy
+    shares half of all long words with a text before it; min-hashes find the texts to compare."""
+    kept, signatures = [], np.empty((len(texts), len(_FACTORS)), np.uint64)
     for text, label in zip(texts, labels, strict=True):
         windows = windows_of(text)
-        keys = {hash_of(w) for hash_of in (lambda w: zlib.crc32(w.encode("utf-8", "surrogatepass")), lambda w: zlib.crc32(w[::-1].encode("utf-8", "surrogatepass")) + (1 << 32))
-                for w in [min([w for w in windows if len(w) > 8] or windows or [""], key=hash_of)]}
-        if windows and not keys & seen:
-            seen |= keys
+        if not windows:
+            continue
+        long = {w for w in windows if len(w) > 8} or windows
+        hashes = np.array([zlib.crc32(w.encode("utf-8", "surrogatepass")) for w in long], np.uint64)
+        signature = mix(hashes[:, None] * _FACTORS).min(axis=0)
+        # at half of the words in common, 32 of 64 agree on average and fewer than 16 almost never
+        similar = np.flatnonzero((signatures[: len(kept)] == signature).sum(axis=1) >= len(_FACTORS) // 4)
+        if not any(2 * len(long & kept[i]) >= len(long | kept[i]) for i in similar):
+            signatures[len(kept)] = signature
+            kept.append(long)
             yield windows, label
 
 
@@ -116,7 +127,7 @@ def fit(texts: Sequence[str | None], labels: Sequence[int], shares: tuple[float,
     # zstandard finds what stands last in a dictionary at the least cost
     content = "".join(reversed(toxic))[-toxic_bytes // 2 :]
     ordinary = "".join(p for p, _ in reversed(frequent) if p not in left)
-    model = Model(_written(content), _written(ordinary), 0, ())
+    model = Model(_written(content), _written(ordinary), 0, (), (size[0], size[1]))
 
     cached = functools.cache(lambda w: difference(model, w) + _MOST)
     y = np.array([label for _, label in known], int)
@@ -130,7 +141,7 @@ def fit(texts: Sequence[str | None], labels: Sequence[int], shares: tuple[float,
         chance = np.maximum.accumulate(toxic_share / (toxic_share + ordinary_share + 1e-12))
         loss = -sum(shares[k] * np.log(np.clip(chance if k else 1 - chance, 1e-6, 1)) @ of[k] / max(of[k].sum(), 1) for k in (0, 1))
         if best is None or loss < best[0]:
-            best = loss, Model(model.toxic, model.ordinary, least, tuple(chance.tolist()))
+            best = loss, Model(model.toxic, model.ordinary, least, tuple(chance.tolist()), model.texts)
     return best[1]
 
 

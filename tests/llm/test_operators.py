@@ -165,6 +165,15 @@ def test_toxic_words_are_learned(spark):
     assert rows[0]["toxicity"] > 0.3 > rows[1]["toxicity"] and rows[2]["toxicity"] == rows[3]["toxicity"]
 
 
+def test_only_near_copies_are_left_out_of_training():
+    r = random.Random(4)
+    vocabulary = ["".join(r.choices("abcdefghijklmnop", k=10)) for _ in range(150)]
+    texts = [r.sample(vocabulary, 40) for _ in range(300)]  # any two share a quarter of their words at most, or little more
+    copies = [[*t[:36], *r.sample(vocabulary, 4)] for t in texts[:50]]
+    model = toxicity.fit([" ".join(t) for t in texts + copies], [i % 2 for i in range(350)])
+    assert model.texts == (150, 150)
+
+
 def test_resampling_prefers_the_target(spark):
     docs = table(spark, [" ".join(words(i, 50, 50)) if i % 2 else "junk " * 50 for i in range(100)] + [None])
     rows = importance.resample(docs, F.col("doc_id") % 2 == 1, share=0.5).collect()
