@@ -5,11 +5,14 @@ compact columns derived from what the operator finds."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.llm import (
     decontamination,
+    html_text,
     importance,
     language_model,
     mixing,
@@ -18,8 +21,11 @@ from martflow.llm import (
     secret_scan,
     similarity_join,
     toxicity,
+    vector_codes,
     web_archive,
 )
+from martflow.llm.sides import send_if_small
+from martflow.llm.vectors import finite
 from martflow.sources.landing import read_landed
 from martflow.sources.tables import materialize
 
@@ -132,3 +138,24 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of each document; a seventh of the documents is kept from training."""
     scored = language_model.score_texts(read_landed(spark, data_dir, "documents"), ~_held_out(7))
     return scored.select("doc_id", _held_out(7).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of each page."""
+    pages = html_text.extract_text(read_landed(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code of each vector, with its error and that of all vectors of its label."""
+    rows = read_landed(spark, data_dir, "embeddings").where(finite(F.col("embedding")))
+    rows = rows.select("vec_id", "label", F.col("embedding").alias("vector"))
+    books = vector_codes.learn_codebooks(rows)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    coded = materialize(vector_codes.compress(rows, books).select("vec_id", "label", "compressed.*"))
+    # a label's rows are spread over 16 keys, so that a common label doesn't land in one task
+    spread = F.pmod(F.hash("vec_id"), F.lit(16))
+    sums = materialize(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")))
+    sums = send_if_small(sums.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(15)))))
+    joined = coded.withColumn("spread", spread).join(sums, F.col("label").eqNullSafe(F.col("of")) & (F.col("spread") == F.col("place")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
