@@ -21,6 +21,8 @@ from martflow.llm.hashing import chunks, sequence_hashes, word_hashes
 from martflow.sources.tables import materialize
 
 BUCKETS = 1 << 14
+#: Keys are told apart to this part of one before ids decide.
+STEPS = float(1 << 40)
 
 
 def _features(texts: list[str | None]) -> Iterator[np.ndarray]:
@@ -72,13 +74,43 @@ def resample(docs: DataFrame, target: Column, *, share: float = 0.8, length: flo
 
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id)), 11) + F.lit(0.5)) / F.lit(float(2**53))
     keyed = docs.select(F.col(doc_id).alias("id"), uniform.alias("u"), F.arrow_udf(weigh, "double")(F.col(text)).alias("w"))
-    keyed = materialize(keyed.select("id", "w", (F.col("w") - F.log(-F.log("u"))).alias("key")).withColumn("bin", F.floor(F.col("key") * 64)))
-    k = int(keyed.count() * share)
-    bins = keyed.groupBy("bin").agg(F.count("*").alias("n"))
-    upto = F.sum("n").over(W.partitionBy().orderBy(F.col("bin").desc()))  # one row per bin
-    edge = bins.withColumn("upto", upto).where(F.col("upto") >= k).orderBy(F.col("bin").desc()).first()
-    last, room = (edge["bin"], k - edge["upto"] + edge["n"]) if edge else (0, 0)
-    at_edge = keyed.where(F.col("bin") == last).withColumn("place", F.row_number().over(W.partitionBy("bin").orderBy(F.col("key").desc(), "id")))
-    rest = keyed.where(F.col("bin") != last).withColumn("place", F.when(F.col("bin") > last, 0).otherwise(room + 1))
-    kept = (F.col("place") <= room).alias("kept")
-    return rest.unionByName(at_edge).select(F.col("id").alias(doc_id), F.struct(F.col("w").alias("log_weight"), "key", kept).alias(into))
+    keyed = keyed.select("id", "w", (F.col("w") - F.log(-F.log("u"))).alias("key"))
+    keyed = materialize(keyed.withColumn("step", F.floor(F.col("key") * STEPS)))
+    kept = highest(keyed, int(keyed.count() * share))
+    return kept.select(F.col("id").alias(doc_id), F.struct(F.col("w").alias("log_weight"), "key", "kept").alias(into))
+
+
+def highest(keyed: DataFrame, k: int, few: int = 10_000) -> DataFrame:
+    """``keyed`` (id, key, step) with ``kept``: whether a row is among the ``k`` highest keys, ties by smaller id.
+
+    Rows are counted by ranges of ``step``, and the range that holds the last place is split
+    again, until it has few rows or equal steps. Only that range is ranked.
+    """
+    edge, room, shift = keyed, k, 0
+    for shift in (36, 26, 16, 6, 0):  # a range splits into 1,024
+        part = F.shiftright("step", shift)
+        for last, n in edge.groupBy(part).count().orderBy(part.desc()).collect():
+            if n >= room:
+                break
+            room -= n
+        else:
+            return keyed.withColumn("kept", F.lit(k > 0))
+        edge = edge.where(part == last)
+        if n <= few:
+            break
+    part = F.shiftright("step", shift)
+    ranked = edge.withColumn("kept", F.row_number().over(W.partitionBy(part).orderBy(F.col("key").desc(), "id")) <= room)
+    return keyed.where(part != last).withColumn("kept", part > last).unionByName(ranked)
+
+
+def choose_targets(ids: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """Distinct ids of target texts, marked to be sent to every task, which finds these texts without moving any.
+
+    Of more than ``most`` ids, that many are chosen by their hashes: the model has a fixed number of buckets, so
+    its shares no longer change by then. Counts over all texts are never cut.
+    """
+    ids = ids.dropna().distinct()
+    if (n := ids.count()) > most:
+        place = F.pmod(F.xxhash64(*ids.columns), F.lit(1 << 32))
+        ids = ids.where(place < int((1 << 32) * most / n)).limit(most)
+    return F.broadcast(ids)

@@ -110,7 +110,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is in a sample that resembles those labelled good."""
     docs, labels = read_landed(spark, data_dir, "documents").select("doc_id", "text"), read_landed(spark, data_dir, "labels")
-    good = labels.groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
+    good = importance.choose_targets(labels.where("quality = 1").select("doc_id")).withColumn("good", F.lit(True))
     sampled = importance.resample(docs.join(good, "doc_id", "left"), F.col("good"))
     return sampled.select("doc_id", "sample.log_weight", "sample.key", "sample.kept")
 
