@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from martflow.functions.columns import align_columns, lowercase_columns, require_columns
 from martflow.sources.landing import SALES_CELLS, SALES_PREFIX, raw_sheet_rows
+from martflow.sources.workbooks import decode_workbooks, infer_columns
 
 #: Cell types of the raw sales table; ``MARCA`` is always stored as text.
 RAW_TYPES = {
@@ -64,6 +65,28 @@ def raw_sales(sheets: DataFrame, files: DataFrame, prefix: str = SALES_PREFIX, k
     return align_columns(rows, columns, RAW_TYPES)
 
 
+def workbook_schema(columns: dict[str, str]) -> T.StructType:
+    """Schema of the raw table for inferred columns (name to type): the standard ones first, then all others by name.
+
+    Sale dates stored as plain numbers are day numbers, so such a column holds times."""
+    kinds = {"bigint": T.LongType(), "double": T.DoubleType(), "timestamp_ntz": T.TimestampNTZType(), "boolean": T.BooleanType(),
+             "string": T.StringType()}
+    fields = []
+    for name in [*SALES_CELLS, *sorted(set(columns) - set(SALES_CELLS))]:
+        found = columns.get(name)
+        numbers = name == "DATA_VENDA" and found in ("bigint", "double")
+        fields.append(T.StructField(name, RAW_TYPES[name] if found is None or numbers else kinds[found]))
+    return T.StructType(fields)
+
+
+def raw_from_workbooks(objects: DataFrame, key: str, columns: DataFrame | None = None) -> DataFrame:
+    """Raw sales rows decoded from workbooks (``key``, ``content``), with every column that they hold and a type that
+    holds all of its values. ``columns`` is the result of ``infer_columns``, if there is one; it has a row per column."""
+    columns = infer_columns(objects, key) if columns is None else columns
+    found = {r["column_name"]: r["type"] for r in columns.collect()}
+    return decode_workbooks(objects, workbook_schema(found), key).drop(key, "row_num")
+
+
 def trusted_rows(raw: DataFrame) -> DataFrame:
     """Lower-cased names and the sale date split, before de-duplication.
 
@@ -100,8 +123,11 @@ def trusted_from_landing(sheets: DataFrame, files: DataFrame, prefix: str = SALE
 
 def sales_by(trusted: DataFrame, *keys: str) -> DataFrame:
     """Sum of ``qtd_venda`` per group of ``keys`` (one exchange: partial and
-    final hash aggregation)."""
-    return trusted.groupBy(*keys).agg(F.sum("qtd_venda").alias("qtd_venda"))
+    final hash aggregation). Quantities stored as text count where they are numbers."""
+    units = F.col("qtd_venda")
+    if isinstance(trusted.schema["qtd_venda"].dataType, T.StringType):
+        units = units.try_cast("double")
+    return trusted.groupBy(*keys).agg(F.sum(units).alias("qtd_venda"))
 
 
 def mart(trusted: DataFrame, label: str) -> DataFrame:
@@ -112,10 +138,11 @@ def mart(trusted: DataFrame, label: str) -> DataFrame:
 def stack_marts(marts: dict[str, DataFrame]) -> DataFrame:
     """Stack marts with a ``mart`` label; a mart's unused keys are null."""
     frames = []
+    fractions = any(isinstance(df.schema["qtd_venda"].dataType, T.DoubleType) for df in marts.values())
     for label, df in marts.items():
         cols = [F.lit(label).alias("mart")]
         for key, typ in MART_KEY_TYPES.items():
             cols.append((F.col(key) if key in df.columns else F.lit(None)).cast(typ).alias(key))
-        cols.append(F.col("qtd_venda").cast("bigint"))
+        cols.append(F.col("qtd_venda").cast("double" if fractions else "bigint"))
         frames.append(df.select(*cols))
     return reduce(DataFrame.unionByName, frames)

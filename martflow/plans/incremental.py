@@ -3,29 +3,26 @@
 Instead of rebuilding trusted rows from every workbook, a run reads only the
 files landed after the stored watermark, derives their trusted rows, and
 appends those not already in the table (all columns compared, nulls equal).
-The table is partitioned by (ano_venda, mes_venda), and the anti join's
-keys include both, so only the touched months of the stored table are read
-(dynamic partition pruning when the new rows are small).
-
-Order of effects makes the run safe to repeat: rows are appended first and
-the watermark advances only after that write commits. A run cut off after
-the append is simply repeated; its rows are then already present and
-nothing is added twice.
+The table is partitioned by (ano_venda, mes_venda), and only the months that the
+new rows touch are read.
+
+Added rows and the new watermark are published together, so a run that is cut
+off leaves both as they were and is simply repeated.
 """
 
 from __future__ import annotations
 
 import logging
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.dates import ntz_literal
 from martflow.operators import sales as S
 from martflow.sources import landing as L
-from martflow.sources.partitioned import read_partitioned, write_partitions
-from martflow.sources.tables import TableStore
+from martflow.sources.tables import TableStore, materialize
 
 log = logging.getLogger(__name__)
 
@@ -61,27 +58,23 @@ def upsert_trusted(store: TableStore, sheets: DataFrame, files: DataFrame, prefi
     if not newest["n"]:
         log.info("no workbook landed after %s", mark)
         return 0
-    rows = S.clean_sales(S.raw_sales(sheets, new_files, prefix)).select(*S.TRUSTED_COLUMNS)
-    path = store.table_path(TABLE)
-    if store_has_table(spark, path):
-        current = read_partitioned(spark, path, S.TRUSTED_COLUMNS, schema=TRUSTED_SCHEMA)
-        cond = None
-        for c in S.TRUSTED_COLUMNS:
-            e = rows[c].eqNullSafe(current[c])
-            cond = e if cond is None else cond & e
-        rows = rows.join(current, cond, "left_anti")
-    write_partitions(rows, path, PARTITIONS, mode="append")
+    rows = materialize(S.clean_sales(S.raw_sales(sheets, new_files, prefix)).select(*S.TRUSTED_COLUMNS))
+    if store.exists(TABLE):
+        rows = missing_from(rows, touched_months(store, rows))
     wm = spark.createDataFrame([(newest["m"],)], "landed_at timestamp_ntz")
-    store.write(wm, WATERMARK)
+    store.publish({TABLE: store.stage(rows, TABLE, replace_by=PARTITIONS), WATERMARK: store.stage(wm, WATERMARK)}, extend=True)
     return int(newest["n"])
 
 
-def store_has_table(spark, path: str) -> bool:
-    """Whether the partitioned table holds any partition folder yet."""
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return False
-    prefix = PARTITIONS[0] + "="
-    return any(st.isDirectory() and st.getPath().getName().startswith(prefix) for st in fs.listStatus(p))
+def touched_months(store: TableStore, rows: DataFrame) -> DataFrame:
+    """Stored rows of the months that occur in ``rows``; other partitions are pruned from the scan."""
+    months = [tuple(r) for r in rows.select(*PARTITIONS).distinct().collect()]  # one row per month
+    wanted = [F.col("ano_venda").eqNullSafe(F.lit(y)) & F.col("mes_venda").eqNullSafe(F.lit(m)) for y, m in months]
+    stored = store.read(TABLE, TRUSTED_SCHEMA).select(*S.TRUSTED_COLUMNS)
+    return stored.where(reduce(Column.__or__, wanted, F.lit(False)))
+
+
+def missing_from(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows without an equal one in ``stored``, nulls being equal."""
+    same = [rows[c].eqNullSafe(stored[c]) for c in S.TRUSTED_COLUMNS]
+    return rows.join(stored, reduce(Column.__and__, same), "left_anti")

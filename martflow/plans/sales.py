@@ -15,7 +15,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from martflow.operators import sales as S
 from martflow.operators import sales_analytics as A
@@ -23,9 +22,7 @@ from martflow.operators import sales_quality as Q
 from martflow.plans.incremental import TABLE as INCREMENTAL_TABLE
 from martflow.plans.incremental import TRUSTED_SCHEMA, upsert_trusted
 from martflow.sources import landing as L
-from martflow.sources.partitioned import read_partitioned, write_partitions
-from martflow.sources.tables import EmptyInputError, TableStore
-from martflow.sources.workbooks import read_workbooks
+from martflow.sources.tables import EmptyInputError, TableStore, materialize
 
 log = logging.getLogger(__name__)
 
@@ -57,15 +54,6 @@ def load_raw(store: TableStore, sheets: DataFrame, files: DataFrame, prefix: str
     store.write(raw, RAW_TABLE, string_columns=["MARCA"])
 
 
-def load_raw_workbooks(store: TableStore, spark: SparkSession, root: str, prefix: str = L.SALES_PREFIX,
-                       sheet: int | str = 0) -> None:
-    """Replace raw.tb_vendas by decoding the .xlsx workbooks under ``root``
-    whose path starts with ``prefix`` (see :mod:`martflow.sources.workbooks`)."""
-    schema = T.StructType([T.StructField(c, S.RAW_TYPES[c]) for c in L.SALES_CELLS])
-    raw = read_workbooks(spark, root, prefix, schema, sheet).drop("path", "row_num")
-    store.write(raw, RAW_TABLE, string_columns=["MARCA"])
-
-
 def build_trusted(store: TableStore) -> bool:
     """Replace trusted.tb_vendas from the stored raw table unless the result is empty.
 
@@ -74,17 +62,28 @@ def build_trusted(store: TableStore) -> bool:
     table was written.
     """
     raw = store.read(RAW_TABLE)
-    trusted = S.clean_sales(raw)
-    if raw.isEmpty():
-        if not store.exists(TRUSTED_TABLE):
-            raise EmptyInputError("raw sales are empty and there is no earlier trusted table")
-        log.warning("raw sales are empty; trusted.tb_vendas is kept as it was")
+    if _keeps_trusted(store, raw):
         return False
-    ordered = [c for c in S.TRUSTED_COLUMNS if c in trusted.columns]
-    store.write(trusted.select(*ordered, *[c for c in trusted.columns if c not in ordered]), TRUSTED_TABLE)
+    store.write(_in_order(S.clean_sales(raw)), TRUSTED_TABLE)
     return True
 
 
+def _keeps_trusted(store: TableStore, raw: DataFrame) -> bool:
+    """Whether the old trusted table stays because there are no raw rows; without one that is an error."""
+    if not raw.isEmpty():
+        return False
+    if not store.exists(TRUSTED_TABLE):
+        raise EmptyInputError("raw sales are empty and there is no earlier trusted table")
+    log.warning("raw sales are empty; trusted.tb_vendas is kept as it was")
+    return True
+
+
+def _in_order(trusted: DataFrame) -> DataFrame:
+    """Standard trusted columns first, then all others."""
+    ordered = [c for c in S.TRUSTED_COLUMNS if c in trusted.columns]
+    return trusted.select(*ordered, *[F.col(f"`{c}`") for c in trusted.columns if c not in ordered])
+
+
 def build_mart(store: TableStore, label: str) -> None:
     """Replace one refined mart from the stored trusted table (always rewritten)."""
     table, keys = S.MARTS[label]
@@ -99,37 +98,58 @@ STAGES = ["raw", "trusted", *S.MARTS]
 
 
 def refresh_sales(
-    store: TableStore, sheets: DataFrame, files: DataFrame, prefix: str = L.SALES_PREFIX, run_id: str | None = None,
-    stop_after: str | None = None, workbook_root: str | None = None,
-) -> DataFrame:
+    store: TableStore, sheets: DataFrame | None, files: DataFrame | None, prefix: str = L.SALES_PREFIX, run_id: str | None = None,
+    stop_after: str | None = None, workbooks: DataFrame | None = None,
+) -> DataFrame | None:
     """The daily refresh: raw, then trusted, then the four marts, each stage
-    reading what the one before stored.
+    reading what the one before wrote.
+
+    All tables change together once every stage has finished; until then, and
+    after a failure, readers see the old ones. An empty trusted result keeps the old trusted table. The marts come from one
+    sum by brand, line and month, so trusted rows are read once.
 
     With a ``run_id`` each finished stage is recorded in the store; running
-    again with the same id resumes after the last finished stage. Every
-    stage replaces whole tables through new versions, so a stage cut off
-    mid-write leaves the old version readable, and repeating a stage writes
-    the same rows again: no row is lost or doubled. ``stop_after`` ends the
-    run after the named stage (to resume later). With ``workbook_root`` the
-    raw stage decodes the .xlsx files under that folder instead of reading
-    the landed cell table.
+    again with the same id resumes after the last finished stage. ``stop_after`` ends the
+    run after the named stage (to resume later) and returns nothing. With ``workbooks``
+    (``path``, ``content``) the raw stage decodes these objects, every column included, instead of reading the landed cell table.
     """
+    if run_id and store.stage_result(run_id, "published"):
+        log.info("run %s has already finished", run_id)
+        return read_marts(store)
+    staged: dict[str, dict] = {}
+    sums: list[DataFrame] = []
+
+    def raw() -> dict:
+        if workbooks is not None:
+            return store.stage(S.raw_from_workbooks(workbooks, "path"), RAW_TABLE)
+        return store.stage(S.raw_sales(sheets, L.list_files(files, prefix), prefix), RAW_TABLE, string_columns=["MARCA"])
+
+    def trusted() -> dict:
+        rows = store.read_staged(RAW_TABLE, staged[RAW_TABLE])
+        if _keeps_trusted(store, rows):
+            return {}
+        return store.stage(_in_order(S.clean_sales(rows)), TRUSTED_TABLE)
+
+    def mart(label: str) -> dict:
+        if not sums:
+            rows = store.read_staged(TRUSTED_TABLE, staged[TRUSTED_TABLE]) if TRUSTED_TABLE in staged else store.read(TRUSTED_TABLE)
+            sums.append(materialize(S.sales_by(rows, "marca", "linha", "ano_venda", "mes_venda")))
+        return store.stage(S.mart(sums[0], label), S.MARTS[label][0])
+
     for stage in STAGES:
-        if run_id and store.stage_done(run_id, stage):
-            log.info("stage %s already finished in run %s", stage, run_id)
-            continue
-        if stage == "raw" and workbook_root:
-            load_raw_workbooks(store, files.sparkSession, workbook_root, prefix)
-        elif stage == "raw":
-            load_raw(store, sheets, files, prefix)
-        elif stage == "trusted":
-            build_trusted(store)
-        else:
-            build_mart(store, stage)
-        if run_id:
-            store.mark_stage(run_id, stage)
+        table = {"raw": RAW_TABLE, "trusted": TRUSTED_TABLE}.get(stage) or S.MARTS[stage][0]
+        done = store.stage_result(run_id, stage) if run_id else None
+        if done is None:
+            done = raw() if stage == "raw" else trusted() if stage == "trusted" else mart(stage)
+            if run_id:
+                store.mark_stage(run_id, stage, done)
+        if done:
+            staged[table] = done
         if stage == stop_after:
-            return read_marts(store) if all(store.exists(t) for t, _ in S.MARTS.values()) else None
+            return None
+    store.publish(staged)
+    if run_id:
+        store.mark_stage(run_id, "published", {"tables": sorted(staged)})
     return read_marts(store)
 
 
@@ -345,12 +365,13 @@ def mart_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "check string, passed boolean")
 
 
-def sales_partitioned_write(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def sales_partitioned_write(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Store trusted rows partitioned by (ano_venda, mes_venda), replacing only
     the partitions present in the new rows; returns the stored table."""
-    target = path or TableStore(spark).table_path("trusted.tb_vendas_by_month")
-    write_partitions(trusted_sales(spark, data_dir), target, ["ano_venda", "mes_venda"])
-    return read_partitioned(spark, target, S.TRUSTED_COLUMNS, schema=TRUSTED_SCHEMA)
+    store = store or TableStore(spark)
+    name = "trusted.tb_vendas_by_month"
+    store.publish({name: store.stage(trusted_sales(spark, data_dir), name, replace_by=["ano_venda", "mes_venda"])})
+    return store.read(name, TRUSTED_SCHEMA).select(*S.TRUSTED_COLUMNS)
 
 
 def incremental_trusted_upsert(spark: SparkSession, data_dir: str, store: TableStore | None = None,
@@ -362,4 +383,4 @@ def incremental_trusted_upsert(spark: SparkSession, data_dir: str, store: TableS
     sheets, files = _landing(spark, data_dir)
     upsert_trusted(store, sheets, files, until=first_cutoff)
     upsert_trusted(store, sheets, files)
-    return read_partitioned(spark, store.table_path(INCREMENTAL_TABLE), S.TRUSTED_COLUMNS, schema=TRUSTED_SCHEMA)
+    return store.read(INCREMENTAL_TABLE, TRUSTED_SCHEMA).select(*S.TRUSTED_COLUMNS)

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["workbook_files", "sheet_sales", "search_responses", "social_posts", "social_users", "search_modes"]
+TABLES = ["workbook_files", "sheet_sales", "workbook_bytes", "search_responses", "social_posts", "social_users", "search_modes"]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

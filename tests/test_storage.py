@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from martflow.operators import sales as S
 from martflow.plans import incremental as INC
 from martflow.plans import sales as jobs
-from martflow.sources.partitioned import read_partitioned, write_partitions
 
 
 def test_failed_write_keeps_previous_version(spark, store):
@@ -32,13 +31,38 @@ def test_string_columns_are_pinned(spark, store):
     assert dict(store.read("t.z").dtypes) == {"id": "string", "v": "double"}
 
 
-def test_partition_overwrite_touches_only_new_partitions(spark, tmp_path):
-    path = str(tmp_path / "parts")
-    rows = spark.createDataFrame([(2019, 1, "a"), (2019, 2, "b"), (None, None, "c")], "ano int, mes int, v string")
-    write_partitions(rows, path, ["ano", "mes"])
-    write_partitions(spark.createDataFrame([(2019, 2, "B")], "ano int, mes int, v string"), path, ["ano", "mes"])
-    got = {tuple(r) for r in read_partitioned(spark, path, ["ano", "mes", "v"], "v string, ano int, mes int").collect()}
-    assert got == {(2019, 1, "a"), (2019, 2, "B"), (None, None, "c")}
+def test_partition_overwrite_touches_only_new_partitions(spark, store):
+    def put(rows, extend=False):
+        staged = store.stage(spark.createDataFrame(rows, "ano int, mes int, v string"), "t.parts", replace_by=["ano", "mes"])
+        store.publish({"t.parts": staged}, extend=extend)
+
+    put([(2019, 1, "a"), (2019, 2, "b"), (None, None, "c")])
+    old = store.read("t.parts")
+    put([(2019, 2, "B")])
+    put([(2019, 1, "A")], extend=True)
+    got = {tuple(r) for r in store.read("t.parts", "v string, ano int, mes int").select("ano", "mes", "v").collect()}
+    assert got == {(2019, 1, "a"), (2019, 1, "A"), (2019, 2, "B"), (None, None, "c")}
+    assert {r.v for r in old.collect()} == {"a", "b", "c"}  # readers of the old version go on
+
+
+def test_tables_change_together(spark, store):
+    store.write(spark.range(1), "t.a")
+    staged = {"t.a": store.stage(spark.range(2), "t.a"), "t.b": store.stage(spark.range(3), "t.b")}
+    assert store.read("t.a").count() == 1 and not store.exists("t.b")
+    other = type(store)(spark, store.root)
+    other.write(spark.range(9), "t.c")  # another run publishes first
+    store.publish(staged)
+    assert [other.read(t).count() for t in ("t.a", "t.b", "t.c")] == [2, 3, 9]
+
+
+def test_only_own_unused_versions_are_deleted(spark, store):
+    store.write(spark.range(1), "t.a")
+    other = type(store)(spark, store.root)
+    other.write(spark.range(2), "t.a")
+    other.write(spark.range(3), "t.a")
+    other.stage(spark.range(4), "t.a")
+    assert other.retire("t.a") == 2  # the current one and that of the first run
+    assert store.retire("t.a") == 1 and store.read("t.a").count() == 3
 
 
 def test_incremental_merge_equals_full_build_and_rerun_adds_nothing(spark, store, data_root):
@@ -47,8 +71,7 @@ def test_incremental_merge_equals_full_build_and_rerun_adds_nothing(spark, store
     sheets, files = jobs._landing(spark, f"{data_root}/sf0.001")
     INC.upsert_trusted(store, sheets, files, until=dt.datetime(2021, 1, 1))
     INC.upsert_trusted(store, sheets, files)
-    path = store.table_path(INC.TABLE)
-    first = read_partitioned(spark, path, S.TRUSTED_COLUMNS, schema=INC.TRUSTED_SCHEMA)
+    first = store.read(INC.TABLE, INC.TRUSTED_SCHEMA).select(*S.TRUSTED_COLUMNS)
     n = first.count()
     assert INC.upsert_trusted(store, sheets, files) == 0
     full = S.trusted_from_landing(sheets, files).select(*S.TRUSTED_COLUMNS)
@@ -56,6 +79,17 @@ def test_incremental_merge_equals_full_build_and_rerun_adds_nothing(spark, store
     assert first.exceptAll(full).count() == 0 and full.exceptAll(first).count() == 0
 
 
+def test_merge_reads_only_touched_months(spark, store, data_root):
+    sheets, files = jobs._landing(spark, f"{data_root}/sf0.001")
+    INC.upsert_trusted(store, sheets, files)
+    one = store.read(INC.TABLE, INC.TRUSTED_SCHEMA).where("ano_venda = 2021").limit(1)
+    months = INC.touched_months(store, one)
+    assert [(r.ano_venda, r.mes_venda) for r in months.select("ano_venda", "mes_venda").distinct().collect()] == [
+        (r.ano_venda, r.mes_venda) for r in one.collect()]
+    plan = months._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "2021" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
 def test_store_works_without_success_markers(spark, store):
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     key = "mapreduce.fileoutputcommitter.marksuccessfuljobs"

@@ -8,6 +8,7 @@ import zipfile
 import pytest
 
 from martflow.operators import sales as S
+from martflow.plans import workbooks as jobs
 from martflow.sources import workbooks as W
 from martflow.sources.landing import SALES_CELLS
 from pyspark.sql import types as T
@@ -51,7 +52,7 @@ def landing(tmp_path):
         # skipped cells, a numeric brand name, a formula with its cached value, an error cell
         + '<row r="3"><c r="B3"><v>7</v></c><c r="D3"><v>43466.75</v></c><c r="E3"><f>1+1</f><v>2</v></c>'
           '<c r="A3" t="e"><v>#N/A</v></c></row>'
-        + '<row r="5"><c r="A5" t="b"><v>1</v></c><c r="B5" t="inlineStr"><is><t> padded </t></is></c></row>'
+        + '<row r="4"/><row r="5"><c r="A5" t="b"><v>1</v></c><c r="B5" t="inlineStr"><is><t> padded </t></is></c></row>'
     )
     workbook(str(root / "files/Base 1.xlsx"), [("Resumo2", "sheet9.xml", rows), ("Other", "sheet1.xml", HEADER)], SHARED)
     workbook(str(root / "files/Base_old/x.xlsx"),
@@ -71,7 +72,7 @@ def test_prefix_matches_nested_and_any_extension(spark, landing):
 def test_cells_are_typed_and_aligned(spark, landing):
     rows = W.read_workbooks(spark, landing, "files/Base", SCHEMA).collect()
     got = {(r.path.rsplit("bucket/", 1)[1], r.row_num): r for r in rows}
-    assert set(got) == {("files/Base 1.xlsx", 2), ("files/Base 1.xlsx", 3), ("files/Base 1.xlsx", 5),
+    assert set(got) == {("files/Base 1.xlsx", 2), ("files/Base 1.xlsx", 3), ("files/Base 1.xlsx", 4), ("files/Base 1.xlsx", 5),
                         ("files/Base_old/x.xlsx", 2)}
     r2 = got[("files/Base 1.xlsx", 2)]
     assert (r2.ID_MARCA, r2.MARCA, r2.LINHA, r2.DATA_VENDA, r2.QTD_VENDA, r2.ID_LINHA, r2.OBS) == (
@@ -94,13 +95,72 @@ def test_corrupt_workbook_names_the_file(spark, tmp_path):
 def test_workbooks_feed_the_trusted_step(spark, landing):
     raw = W.read_workbooks(spark, landing, "files/Base", SCHEMA).drop("path", "row_num")
     trusted = S.clean_sales(raw)
-    assert trusted.count() == 4
+    assert trusted.count() == 5  # the empty sheet row counts as one
 
 
-def test_refresh_from_workbooks(spark, store, landing, data_root):
-    from martflow.plans import sales as jobs
-
-    sheets, files = jobs._landing(spark, f"{data_root}/sf0.001")
-    marts = jobs.refresh_sales(store, sheets, files, workbook_root=landing)
+def test_refresh_from_folder(spark, store, landing):
+    marts = jobs.workbook_folder_refresh(spark, landing, store=store)
     got = {(r.ano_venda, r.mes_venda, r.qtd_venda) for r in marts.where("mart = 'ano_mes'").collect()}
     assert got == {(2019, 1, 5), (None, None, None)}
+    assert "EXTRA" in store.read("raw.tb_vendas").columns and "extra" in store.read("trusted.tb_vendas").columns
+
+
+def test_unreadable_workbook_leaves_every_table(spark, store, landing):
+    jobs.workbook_folder_refresh(spark, landing, store=store)
+    before = store.published()
+    with open(f"{landing}/files/Base broken.xlsx", "wb") as f:
+        f.write(b"not a zip")  # made-up corrupt file for the test
+    with pytest.raises(Exception, match="Base broken.xlsx"):
+        jobs.workbook_folder_refresh(spark, landing, store=store)
+    assert store.published() == before
+
+
+STYLES = ('<numFmts><numFmt numFmtId="170" formatCode="[Red]&quot;dia&quot; dd/mm"/><numFmt numFmtId="171" formatCode="0.0 &quot;dm&quot;"/></numFmts>'
+          '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="170"/><xf numFmtId="171"/></cellXfs>')
+
+
+def one_sheet(tmp_path, name, header, *rows, **options):
+    """A workbook whose cells are given as (attributes, inner XML); returns its bytes."""
+    lines = [[("t=\"inlineStr\"", f"<is><t>{h}</t></is>") for h in header], *rows]
+    data = "".join(f'<row r="{i}">' + "".join(f'<c r="{chr(65 + k)}{i}" {c[0]}>{c[1]}</c>' for k, c in enumerate(line) if c) + "</row>"
+                   for i, line in enumerate(lines, 1))
+    path = str(tmp_path / "books" / name)
+    workbook(path, [("P", "sheet1.xml", data)], **options)
+    with zipfile.ZipFile(path, "a") as z:
+        z.writestr("xl/styles.xml", f"<styleSheet {NS}>{STYLES}</styleSheet>")
+    with open(path, "rb") as f:
+        return f.read()
+
+
+def n(value, style=0):
+    return f's="{style}"', f"<v>{value}</v>"
+
+
+def text(value, kind="inlineStr"):
+    return f't="{kind}"', f"<is><t>{value}</t></is>" if kind == "inlineStr" else f"<v>{value}</v>"
+
+
+def test_texts_and_dates_are_exact(tmp_path):
+    shared = "<si><t>Mara</t><rPh><t>hint</t></rPh></si><si><r><t> a_x000D_</t></r><r><t xml:space='preserve'>b </t></r></si>"
+    rows = [[n(0, 1), text(0, "s")], [n(59, 1), text(1, "s")], [n(61.99999999, 2), text("")], [("t=\"d\"", "<v>1899-12-31T10:00:00</v>"), n("7")],
+            [n(43466), n("7.50")], [n(2, 3), ("t=\"e\"", "<v>#N/A</v>")], [None, n("12345678901234567890")]]
+    sheet = W.open_sheet(one_sheet(tmp_path, "a.xlsx", ["d", "t"], *rows, shared=shared))
+    got = [[W.typed(cells.get(i), k, False) for i, k in enumerate((T.TimestampNTZType(), T.StringType()))] for _, cells in sheet.rows]
+    assert got == [[dt.datetime(1899, 12, 31), "Mara"], [dt.datetime(1900, 2, 28), " a\rb "], [dt.datetime(1900, 3, 2), ""],
+                   [dt.datetime(1899, 12, 31, 10), "7"], [dt.datetime(2019, 1, 1), "7.5"], [dt.datetime(1900, 1, 2), None], [None, "12345678901234567890"]]
+
+
+def test_types_hold_all_values_in_any_order(spark, tmp_path):
+    head = ["id", "marca", "day", "part", "mixed", "flag", "none", " ", "ID"]
+    first = one_sheet(tmp_path, "1.xlsx", head, [n(1), n(7), n(43466, 1), n(1), n(1), ("t=\"b\"", "<v>1</v>"), ("t=\"e\"", "<v>#N/A</v>"), n(1), n(1)])
+    second = one_sheet(tmp_path, "2.xlsx", [h.upper() for h in head[:5]], [n(2), text("x"), ("t=\"d\"", "<v>2019-01-02</v>"), n(1.5), n(43466, 1)], [None] * 5)
+    rows = [(1, bytearray(first)), (2, bytearray(second))]
+    expected = {("ID", "bigint", 2, 2), ("MARCA", "string", 2, 2), ("DAY", "timestamp_ntz", 2, 2), ("PART", "double", 2, 2),
+                ("MIXED", "string", 2, 2), ("FLAG", "boolean", 1, 1), ("NONE", "string", 1, 0)}
+    for files in (rows, rows[::-1]):
+        table = spark.createDataFrame(files, "file_id long, content binary")
+        columns = W.infer_columns(table)
+        assert {tuple(r) for r in columns.collect()} == expected
+    raw = S.raw_from_workbooks(table, "file_id", columns)
+    assert {(r.ID, r.MARCA, r.DAY, r.PART, r.MIXED, r.FLAG) for r in raw.collect()} == {
+        (1, "7", dt.datetime(2019, 1, 1), 1.0, "1", True), (2, "x", dt.datetime(2019, 1, 2), 1.5, "2019-01-01", None), (None,) * 6}
