@@ -141,16 +141,27 @@ def mode_matches(mode: dict) -> Column:
     return cond
 
 
-def mode_hits_by_day(posts: DataFrame, modes: list[dict]) -> DataFrame:
-    """Matching posts per mode and day, in one scan of the posts.
+def matched_modes(posts: DataFrame, modes: list[dict]) -> DataFrame:
+    """``posts`` once for each mode that they match, with its name, in one scan.
 
-    Each post gets the array of modes it matches; the array is exploded and
-    counted, so adding a mode adds an expression, not a scan.
+    Each post gets the array of modes it matches, so adding a mode adds an expression, not a scan.
     """
-    p = distinct_posts(posts, ["id", "text", "lang", "created_at"])
-    hits = F.array(*[F.when(mode_matches(m), F.lit(m["mode"])) for m in modes])
-    e = p.select(F.to_date("created_at").alias("day"), F.explode(hits).alias("mode")).where(F.col("mode").isNotNull())
-    return e.groupBy("mode", "day").agg(F.count(F.lit(1)).alias("n_posts"))
+    hits = F.array(*[F.when(mode_matches(m), F.lit(m["mode"])) for m in modes]).cast("array<string>")
+    return posts.withColumn("mode", F.explode(hits)).where(F.col("mode").isNotNull())
+
+
+def mode_hits_by_day(posts: DataFrame, modes: list[dict]) -> DataFrame:
+    """Matching posts per mode and day."""
+    found = matched_modes(distinct_posts(posts, ["id", "text", "lang", "created_at"]), modes)
+    return found.groupBy("mode", F.to_date("created_at").alias("day")).agg(F.count(F.lit(1)).alias("n_posts"))
+
+
+def search_coverage(posts: DataFrame, returned: DataFrame, modes: list[dict]) -> DataFrame:
+    """Per mode and day, how many matching posts there are and how many of them are in ``returned`` (mode, id, each once)."""
+    found = matched_modes(posts, modes).select("mode", "id", F.to_date("created_at").alias("day"))
+    joined = found.join(returned.withColumn("_hit", F.lit(1)), ["mode", "id"], "left")
+    counts = joined.groupBy("mode", "day").agg(F.count("*").alias("n_matching"), F.count("_hit").alias("n_returned"))
+    return counts.withColumn("coverage", F.col("n_returned") / F.col("n_matching"))
 
 
 def brand_mentions_by_day(posts: DataFrame, term: str = "belvária") -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -146,3 +146,19 @@ def stack_marts(marts: dict[str, DataFrame]) -> DataFrame:
         cols.append(F.col("qtd_venda").cast("double" if fractions else "bigint"))
         frames.append(df.select(*cols))
     return reduce(DataFrame.unionByName, frames)
+
+
+def month_restatements(sheets: DataFrame, files: DataFrame, prefix: str = SALES_PREFIX) -> DataFrame:
+    """History of each sales month's total: one row per day on which workbooks added trusted rows to it.
+
+    A trusted row counts on the earliest landing day of the files that hold it; copies collapse before the shuffle, and
+    the running totals go over a month's days, not its rows.
+    """
+    landed = files.select("file_id", F.to_date("landed_at").alias("landed_day"))
+    raw = raw_sales(sheets, files, prefix, keep_source=True).drop("row_num").join(landed, "file_id").drop("file_id")
+    rows = trusted_rows(raw.withColumnRenamed("landed_day", "_landed_day"))
+    first = rows.groupBy(*[c for c in rows.columns if c != "_landed_day"]).agg(F.min("_landed_day").alias("landed_day"))
+    days = first.groupBy("ano_venda", "mes_venda", "landed_day").agg(F.count("*").alias("added_rows"), F.sum("qtd_venda").alias("added_qtd"))
+    month = Window.partitionBy("ano_venda", "mes_venda").orderBy("landed_day")
+    return days.select("ano_venda", "mes_venda", "landed_day", F.row_number().over(month).alias("revision"), "added_rows", "added_qtd",
+                       F.sum("added_qtd").over(month.rowsBetween(Window.unboundedPreceding, 0)).alias("total_qtd"))

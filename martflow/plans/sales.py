@@ -22,6 +22,7 @@ from martflow.operators import sales_quality as Q
 from martflow.plans.incremental import TABLE as INCREMENTAL_TABLE
 from martflow.plans.incremental import TRUSTED_SCHEMA, upsert_trusted
 from martflow.sources import landing as L
+from martflow.sources.catalog import publish
 from martflow.sources.tables import EmptyInputError, TableStore, materialize
 
 log = logging.getLogger(__name__)
@@ -384,3 +385,40 @@ def incremental_trusted_upsert(spark: SparkSession, data_dir: str, store: TableS
     upsert_trusted(store, sheets, files, until=first_cutoff)
     upsert_trusted(store, sheets, files)
     return store.read(INCREMENTAL_TABLE, TRUSTED_SCHEMA).select(*S.TRUSTED_COLUMNS)
+
+
+def month_total_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each sales month's total changed from day to day as workbooks landed."""
+    return S.month_restatements(*_landing(spark, data_dir))
+
+
+def sales_version_retention(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Reload the raw table with the files landed up to each year's end, deleting every version that is replaced.
+
+    Each load is recorded, so a run that is cut off goes on after its last load; the records go when the run has finished.
+    """
+    store = store or TableStore(spark)
+    sheets, files = _landing(spark, data_dir)
+    matched = L.match_prefix(files)
+    years = sorted(r[0] for r in matched.select(F.year("landed_at")).distinct().collect())  # one row per year
+    run_id, loads = f"yearly-{'-'.join(map(str, years))}", []
+    for year in years:
+        load = store.stage_result(run_id, str(year))
+        if load is None:
+            store.write(S.raw_sales(sheets, matched.where(F.year("landed_at") <= year)), RAW_TABLE, string_columns=["MARCA"])
+            total = store.read(RAW_TABLE).agg(F.count("*").alias("n"), F.sum("QTD_VENDA").alias("q")).first()
+            load = {"landed_year": year, "n_rows": total["n"], "qtd_venda": total["q"], "versions_left": store.retire(RAW_TABLE)}
+            store.mark_stage(run_id, str(year), load)
+        loads.append(tuple(load.values()))
+    store.forget_run(run_id)
+    return spark.createDataFrame(loads, "landed_year int, n_rows bigint, qtd_venda bigint, versions_left int")
+
+
+def trusted_sales_export(spark: SparkSession, data_dir: str, root: str | None = None, database: str = "published") -> DataFrame:
+    """Publish trusted rows as CSV and as JSON under catalog names, and return both copies as read back by name."""
+    trusted, copies = trusted_sales(spark, data_dir).select(*S.TRUSTED_COLUMNS), []
+    for kind, options in (("csv", {"header": True, "sep": ";"}), ("json", {})):
+        name = f"{database}.tb_vendas_{kind}"
+        publish(trusted, name, kind, options, root)
+        copies.append(spark.table(name).select(F.lit(kind).alias("format"), *S.TRUSTED_COLUMNS))
+    return reduce(DataFrame.unionByName, copies)

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.operators import posts as P
+from martflow.operators import profiles
+from martflow.operators import responses as R
 from martflow.sources import landing as L
 from martflow.sources.tables import TableStore
 
@@ -172,3 +174,21 @@ def approx_distinct_authors_by_day(spark: SparkSession, data_dir: str, lg_k: int
     p = L.social_posts(spark, data_dir)
     sketch = p.groupBy(F.to_date("created_at").alias("day")).agg(F.hll_sketch_agg("author_id", lg_k).alias("_s"))
     return sketch.select("day", F.hll_sketch_estimate("_s").cast("double").alias("n_authors_est"))
+
+
+def posts_with_profile_at_post_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post with the name and handle its author had when writing it."""
+    posts = profiles.last_captures(L.social_posts(spark, data_dir), "author_id", "created_at")
+    return profiles.profiles_as_of(posts, L.social_users(spark, data_dir))
+
+
+def account_mention_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of accounts over who mentions whom."""
+    posts = profiles.last_captures(L.social_posts(spark, data_dir), "author_id", "text")
+    return profiles.page_rank(profiles.mention_links(posts, L.social_users(spark, data_dir)))
+
+
+def search_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the posts each configured search should find that its landed replies returned, per day."""
+    posts = profiles.last_captures(L.social_posts(spark, data_dir), "text", "lang", "created_at")
+    return P.search_coverage(posts, R.returned_ids(L.search_responses(spark, data_dir)), load_modes(spark, data_dir))

@@ -95,6 +95,7 @@ class TableStore:
         self.spark = spark
         self.root = (root or default_root(spark)).rstrip("/")
         self._made: dict[str, list[str]] = {}  # versions written through this object
+        self._marked: dict[str, list] = {}  # records of finished stages, too
 
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -239,3 +240,9 @@ class TableStore:
     def mark_stage(self, run_id: str, stage: str, result: dict) -> None:
         fs, p = _hadoop_path(self.spark, self._marker(run_id, stage))
         _write_text(fs, p, json.dumps(result), overwrite=True)
+        self._marked.setdefault(run_id, []).append(p)
+
+    def forget_run(self, run_id: str) -> None:
+        """Delete the records of a finished run that this object wrote."""
+        for p in self._marked.pop(run_id, []):
+            p.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(p, False)
