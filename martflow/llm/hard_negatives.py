@@ -12,7 +12,6 @@ rows of its anchors, whatever the size or skew of the labels.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,8 +22,9 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martflow.llm.sides import shared_folder
 from martflow.llm.vectors import as_integers
-from martflow.sources.tables import checkpoint_dir, materialize
+from martflow.sources.tables import materialize
 
 #: Codes of a stored row and of an anchor.
 ROW_CODES, ANCHOR_CODES = 4, 8
@@ -172,7 +172,6 @@ def mine(rows: DataFrame, anchor: Column, *, positives: int = 5, negatives: int
         F.coalesce(anchor, F.lit(False)).alias("anchor"))
     width = max(1, rows.agg(F.max(F.size("v"))).first()[0] or 0)
     turn = spark.sparkContext.broadcast(rotation(width))
-    folder = f"{checkpoint_dir(spark)}/hard-negatives-{uuid.uuid4().hex}"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,12 +182,6 @@ def mine(rows: DataFrame, anchor: Column, *, positives: int = 5, negatives: int
                                              ["id", "label", "anchor", "vector", "bits", "aligned", "length", "rest"])
 
     stored = "id bigint, label bigint, anchor boolean, vector binary, bits binary, aligned binary, length double, rest double"
-    rows.mapInArrow(encode, stored).write.parquet(folder)
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    at = system.makeQualified(path).toUri()
-    address = f"file://{at.getPath()}" if at.getScheme() == "file" else at.toString()
-
     def unpack(batch: pa.RecordBatch) -> _Block:
         def wide(name: str, kind: type) -> np.ndarray:
             return np.frombuffer(b"".join(batch[name].to_pylist()), kind).reshape(batch.num_rows, -1)
@@ -198,7 +191,7 @@ def mine(rows: DataFrame, anchor: Column, *, positives: int = 5, negatives: int
         return _Block(batch["id"].to_numpy(), batch["label"].to_numpy(), wide("vector", np.int32).astype(np.int64), codes)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(address)
+        store, root = fs.FileSystem.from_uri(f"{folder}/codes")
         for batch in batches:
             for first in range(0, batch.num_rows, ANCHORS):
                 part = batch.slice(first, ANCHORS)
@@ -213,8 +206,8 @@ def mine(rows: DataFrame, anchor: Column, *, positives: int = 5, negatives: int
 
                 yield _search(anchors, blocks, positives, negatives, low, high)
 
-    chosen = spark.read.schema(stored).parquet(folder).where("anchor").select("id", "label", "vector")
-    tasks = max(2 * spark.sparkContext.defaultParallelism, -(-chosen.count() // ANCHORS))
-    found = materialize(chosen.repartition(tasks, "id").mapInArrow(search, _FOUND))
-    system.delete(path, True)  # the folder of this run; the result is stored apart
-    return found
+    with shared_folder(spark, "hard-negatives") as folder:
+        rows.mapInArrow(encode, stored).write.parquet(f"{folder}/codes")
+        chosen = spark.read.schema(stored).parquet(f"{folder}/codes").where("anchor").select("id", "label", "vector")
+        tasks = max(2 * spark.sparkContext.defaultParallelism, -(-chosen.count() // ANCHORS))
+        return materialize(chosen.repartition(tasks, "id").mapInArrow(search, _FOUND))

@@ -222,19 +222,26 @@ def plain_chance(texts, window):
     return chance / (256 - len(offered))
 
 
-def test_contexts_keep_their_length_and_count_every_use(spark):
+def test_contexts_keep_their_length_and_count_every_use():
     texts = [" ".join(words(i, 30, 40)) for i in range(12)]
-    rows = table(spark, [*texts, "w3 w5 other w7"]).withColumn("learn", F.col("doc_id") < 12)
-    found = []
-    for parts in (1, 5):
-        asked = language_model.count_keys(rows.withColumn("part", F.col("doc_id") % parts))
-        assert asked.where("key < 0").agg(F.sum("n")).first()[0] == 12 * 30
-        found.append({r["key"]: r["value"] for r in language_model.window_chances(asked).collect()})
+    learn, found = np.arange(13) < 12, []
+    for groups in (1, 5):
+        asked = [language_model.distinct_keys([*texts, "w3 w5 other w7"][g::groups], learn[g::groups]) for g in range(groups)]
+        assert sum(n[keys < 0].sum() for keys, n in asked) == 12 * 30
+        pairs = sum(np.bincount(keys[keys >= 0] & 0xFFFF, n[keys >= 0], 1 << 16) for keys, n in asked).astype(int)
+        values, known = language_model.answer(asked, language_model.short_levels(pairs))
+        assert known == len({w for t in texts for w in t.split()})
+        found.append({k: v for (keys, _), own in zip(asked, values, strict=True) for k, v in zip(keys.tolist(), own.tolist(), strict=True) if k >= 0})
     assert found[0] == pytest.approx(found[1])
     data = [t.encode() for t in texts]
     assert found[0] == pytest.approx({w: plain_chance(data, w) for w in found[0]})
 
 
+def test_packed_numbers_come_back():
+    for numbers in (np.array([], np.int64), np.arange(-5, 9999), np.array([1.5, 0.25], np.float32)):
+        assert (language_model.unpack(language_model.pack(numbers), numbers.dtype) == numbers).all()
+
+
 def test_parities_rule_out_no_similar_pair():
     rng = np.random.default_rng(5)
     sets = []
