@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from martflow.llm.sides import send_if_small
+from martflow.llm.sides import send_if_small, unused
 from martflow.llm.words import word_count
 from martflow.sources.tables import materialize
 
@@ -59,22 +59,23 @@ def mix_rates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", so
     """
     size = word_count(F.col(text))
     per = materialize(source_targets(docs.select(F.col(source).alias("source"), size.alias("size")), **targets))
-    per = per.select(F.col("source").alias("_mix_source"), F.struct("source_size", "target").alias("_mix_target"))
-    per = send_if_small(per)
-    rate = F.coalesce(F.col("_mix_target.target") / F.nullif(F.col("_mix_target.source_size"), F.lit(0)), F.lit(0.0))
+    name, given = unused(docs, "_of"), unused(docs, "_given")
+    per = send_if_small(per.select(F.col("source").alias(name), F.struct("source_size", "target").alias(given)))
+    own = F.col(given)
+    rate = F.coalesce(own["target"] / F.nullif(own["source_size"], F.lit(0)), F.lit(0.0))
     # 53 bits of the hash, as a double in [0, 1)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text)), 11) / F.lit(float(2**53))
     copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
     mixed = F.struct(
-        size.alias("size"), F.col("_mix_target.source_size").alias("source_size"),
-        F.col("_mix_target.target").alias("target"), copies.alias("copies"),
+        size.alias("size"), own["source_size"].alias("source_size"), own["target"].alias("target"), copies.alias("copies"),
     )
-    joined = docs.join(per, docs[source].eqNullSafe(F.col("_mix_source")))
-    return joined.withColumn(into, mixed).drop("_mix_source", "_mix_target")
+    joined = docs.join(per, F.col(source).eqNullSafe(F.col(name)))
+    return joined.withColumn(into, mixed).drop(name, given)
 
 
 def mix(docs: DataFrame, **options) -> DataFrame:
     """Every document as often as its source's rate asks, with the columns of ``docs``."""
-    marked = mix_rates(docs, into="_mix", **options)
-    copies = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_mix.copies")))
-    return marked.where(F.col("_mix.copies") > 0).withColumn("_copy", copies).drop("_mix", "_copy")
+    into, copy = unused(docs, "_mix"), unused(docs, "_copy")
+    marked = mix_rates(docs, into=into, **options)
+    copies = F.explode(F.sequence(F.lit(1).cast("long"), F.col(into)["copies"]))
+    return marked.where(F.col(into)["copies"] > 0).withColumn(copy, copies).drop(into, copy)

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martflow.llm.sides import unused
+
 SPANS_TYPE = "array<struct<kind:string,start:int,end:int,plain:boolean,score:double>>"
 
 #: Kinds in the order in which spans are listed.
@@ -28,8 +30,8 @@ KINDS = ("email", "ip", "card", "phone", "iban")
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 # [0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)
 IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
-# [0-9]([ -]?[0-9])+
-DIGITS = r"[0-9](?:[\x20-]?[0-9])++"
+# [0-9]([ -]?[0-9])+, at least 13 digits
+DIGITS = r"[0-9](?:[\x20-]?[0-9]){12,}+"
 # \+[0-9][ ().0-9-]+[0-9]
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 LOCAL_PHONE = r"(?<![0-9A-Za-z+])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9A-Za-z])"
@@ -46,26 +48,58 @@ CONTEXT = {
     "iban": "iban|account|bank|konto|cuenta|compte",
 }
 CONTEXT_CHARS = 40
+#: Items that are numbered together.
+RUN = 200
+
+
+def _bound(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(items: Column, advance, give, kind: str) -> Column:
+    """``give(at, item)`` for each item as an array of ``kind``, leaving nulls out; ``at`` starts at 0 and moves on to ``advance(at, item)``.
+
+    Items are taken in runs, since each appended one copies the array so far: first the place at which every run begins, then the runs.
+    """
+
+    def by_runs(all_items: Column) -> Column:
+        firsts = F.when(F.size(all_items) > 0, F.sequence(F.lit(1), F.size(all_items), F.lit(RUN)))
+
+        def skip(so_far: Column, first: Column) -> Column:
+            end = F.aggregate(F.slice(all_items, first, RUN), so_far["at"], advance)
+            return F.struct(end.alias("at"), F.array_append(so_far["runs"], F.struct(first.alias("first"), so_far["at"].alias("at"))).alias("runs"))
+
+        def step(so_far: Column, item: Column) -> Column:
+            new = give(so_far["at"], item)
+            out = F.when(new.isNull(), so_far["out"]).otherwise(F.array_append(so_far["out"], new))
+            return F.struct(advance(so_far["at"], item).alias("at"), out.alias("out"))
+
+        none = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<first:int,at:int>>").alias("runs"))
+        runs = F.aggregate(firsts, none, skip, lambda s: s["runs"])
+        found = F.transform(runs, lambda r: F.aggregate(
+            F.slice(all_items, r["first"], RUN), F.struct(r["at"].alias("at"), F.array().cast(f"array<{kind}>").alias("out")), step, lambda s: s["out"]))
+        return F.coalesce(F.flatten(found), F.array().cast(f"array<{kind}>"))
+
+    return _bound(items, by_runs)
 
 
 def located(text: Column, pattern: str) -> Column:
-    """Leftmost non-overlapping matches as array<struct<start, end, value>>, in code points."""
+    """Leftmost non-overlapping matches as array<struct<start, end, value, before>>, in code points. ``before`` is the end of
+    the text between the last match and this one."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    parts = F.zip_with(
-        F.split(text, pattern, -1), found, lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value"))
-    )
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    parts = F.zip_with(F.split(text, pattern, -1), found, lambda gap, value: F.struct(
+        F.length(gap).alias("gap"), F.length(value).alias("size"), value.alias("value"), F.right(gap, F.lit(CONTEXT_CHARS)).alias("before")))
+
+    def advance(at: Column, part: Column) -> Column:
+        return at + part["gap"] + F.coalesce(part["size"], F.lit(0))
 
-    def step(so_far: Column, part: Column) -> Column:
-        start = so_far["at"] + part["gap"]
-        end = start + F.length(part["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"))
-        return F.when(part["value"].isNull(), so_far).otherwise(
-            F.struct(end.alias("at"), F.array_append(so_far["spans"], span).alias("spans"))
-        )
+    def give(at: Column, part: Column) -> Column:
+        start = at + part["gap"]
+        return F.when(part["value"].isNotNull(), F.struct(start.alias("start"), (start + part["size"]).alias("end"), part["value"].alias("value"), part["before"].alias("before")))
 
-    begin = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(F.regexp_instr(text, F.lit(pattern)) > 0, F.aggregate(parts, begin, step, lambda s: s["spans"])).otherwise(none)
+    kind = "struct<start:int,end:int,value:string,before:string>"
+    return F.when(F.regexp_instr(text, F.lit(pattern)) > 0, running(parts, advance, give, kind)).otherwise(F.array().cast(f"array<{kind}>"))
 
 
 def digits_of(value: Column) -> Column:
@@ -101,9 +135,7 @@ def _spans(text: Column, kind: str, pattern: str, needs: str | None, keep, plain
         hits = F.when(F.contains(text, F.lit(needs)), hits)
 
     def scored(m: Column) -> Column:
-        first = F.greatest(m["start"] - CONTEXT_CHARS, F.lit(0))
-        before = F.lower(F.substring(text, first + 1, m["start"] - first))
-        score = F.lit(base) + F.when(F.regexp_like(before, F.lit(rf"\b(?:{CONTEXT[kind]})")), 0.2).otherwise(0.0)
+        score = F.lit(base) + F.when(F.regexp_like(F.lower(m["before"]), F.lit(rf"\b(?:{CONTEXT[kind]})")), 0.2).otherwise(0.0)
         return F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"),
                         F.lit(plain).alias("plain"), score.alias("score"))
 
@@ -160,19 +192,13 @@ def redact(docs: DataFrame, *, text: str = "text", threshold: float = 0.7) -> Da
     Overlapping spans become one, named after the first. Texts without spans, null ones
     included, stay as they are.
     """
-    spans = "_personal_spans"
+    spans = unused(docs, "_personal")
     marked = mark_personal_data(docs, text=text, threshold=threshold, into=spans)
     by_start = F.array_sort(F.transform(F.col(spans), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
-    def step(so_far: Column, s: Column) -> Column:
-        gap = F.substring(F.col(text), so_far["at"] + 1, s["start"] - so_far["at"])
-        more = F.array_append(so_far["parts"], F.concat(gap, F.lit("["), s["kind"], F.lit("]")))
-        return F.struct(
-            F.greatest(so_far["at"], s["end"]).alias("at"),
-            F.when(s["start"] < so_far["at"], so_far["parts"]).otherwise(more).alias("parts"),
-        )
-
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    clean = F.aggregate(by_start, begin, step, lambda s: F.concat(
-        F.array_join(s["parts"], ""), F.substring(F.col(text), s["at"] + 1, F.length(F.col(text)))))
-    return marked.withColumn(text, F.when(F.size(spans) > 0, clean).otherwise(F.col(text))).drop(spans)
+    def give(at: Column, s: Column) -> Column:
+        return F.when(s["start"] >= at, F.concat(F.substring(F.col(text), at + 1, s["start"] - at), F.lit("["), s["kind"], F.lit("]")))
+
+    parts = running(by_start, lambda at, s: F.greatest(at, s["end"]), give, "string")
+    rest = F.substring(F.col(text), F.array_max(F.transform(F.col(spans), lambda s: s["end"])) + 1, F.length(F.col(text)))
+    return marked.withColumn(text, F.when(F.size(spans) > 0, F.concat(F.array_join(parts, ""), rest)).otherwise(F.col(text))).drop(spans)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from martflow.llm.sides import send_if_small
+from martflow.llm.sides import send_if_small, unused
 from martflow.llm.words import words
 from martflow.sources.tables import materialize
 
@@ -109,8 +109,8 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, *, doc_id: str = "doc_
     flaws = F.explode(F.array(*[
         F.struct(F.lit(rule).alias("rule"), F.floor(share(F.col(measures)) * STEPS).alias("level")) for rule, share in RULES.items()
     ])).alias("flaw")
-    held = measured.join(wanted, measured[doc_id] == F.col("_id"), "left_semi")
-    counts = held.select(F.col(stratum).alias("stratum"), flaws).groupBy("stratum", "flaw.rule", "flaw.level").agg(F.count("*").alias("n"))
+    rows = measured.select(F.col(doc_id).alias("_id"), F.col(stratum).alias("stratum"), F.col(measures).alias(measures))
+    counts = rows.join(wanted, "_id", "left_semi").select("stratum", flaws).groupBy("stratum", "flaw.rule", "flaw.level").agg(F.count("*").alias("n"))
     # counts are at most rules x steps rows a stratum from here on
     every = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(STEPS + 1).cast("long"))).alias("cutoff")
     groups = counts.groupBy("stratum", "rule").agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("level", "n"))).alias("at"))
@@ -132,7 +132,8 @@ def judge(measured: DataFrame, cutoffs: DataFrame, *, stratum: str = "lang", mea
           into: str = "rejected_by") -> DataFrame:
     """``measured`` with the sorted names of the rules that reject each text in column ``into``
     (replaced if there is one); a stratum without cutoffs rejects nothing."""
-    side = send_if_small(materialize(cutoffs)).select(F.col("stratum").alias("_stratum"), F.col("cutoffs").alias("_cutoffs"))
-    joined = measured.join(side, measured[stratum].eqNullSafe(F.col("_stratum")), "left")
-    hit = [F.when(F.floor(share(F.col(measures)) * STEPS) >= F.try_element_at("_cutoffs", F.lit(rule)), F.lit(rule)) for rule, share in sorted(RULES.items())]
-    return joined.withColumn(into, F.array_compact(F.array(*hit))).drop("_stratum", "_cutoffs")
+    name, given = unused(measured, "_stratum"), unused(measured, "_cutoffs")
+    side = send_if_small(materialize(cutoffs)).select(F.col("stratum").alias(name), F.col("cutoffs").alias(given))
+    joined = measured.join(side, F.col(stratum).eqNullSafe(F.col(name)), "left")
+    hit = [F.when(F.floor(share(F.col(measures)) * STEPS) >= F.try_element_at(given, F.lit(rule)), F.lit(rule)) for rule, share in sorted(RULES.items())]
+    return joined.withColumn(into, F.array_compact(F.array(*hit))).drop(name, given)

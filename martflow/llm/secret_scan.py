@@ -15,6 +15,8 @@ Offsets are code points, ends exclusive.
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import math
 import re
 from collections import Counter
@@ -58,6 +60,8 @@ SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "pwd": 0.9, "passphrase": 1.0, "secret": 1.0, "token": 0.9, "apikey": 1.0,
     "api_key": 1.0, "access_key": 0.9, "private_key": 1.0, "credential": 0.9, "auth": 0.5, "signature": 0.5,
 }
+#: Literals of one constant that its uses are scored by.
+PIECES = 64
 _AUTHOR = re.compile(r"author(?!i[sz])")  # authors and authorities, not authorization
 #: Values that stand for a secret without being one.
 PLACEHOLDERS = re.compile(r"(?i)^(?:changeme|example|placeholder|none|null|true|false|todo|x+|\*+|<.*>|\$\{.*\}|your.*)$")
@@ -89,26 +93,29 @@ def secrecy(name: str, value: str) -> float:
     return randomness(value) * (weight + (1 - weight) * (runs - 1) / max(1, len(value) - 1))
 
 
-def assigned_literals(text: str) -> Iterator[tuple[str, str, int, int]]:
-    """(name, value, start, end) of each assignment whose value is known; constants are propagated."""
-    constants: dict[str, tuple[str, int, int]] = {}
+def assigned_literals(text: str) -> Iterator[tuple[str, tuple[tuple[int, int], ...], int, int]]:
+    """(name, pieces, start, end) of each assignment whose value is known. Constants are propagated as the places of
+    their literals, each once, so that sums of sums don't grow; a sum passes on its first ``PIECES`` literals, and its whole extent."""
+    constants: dict[str, tuple[tuple[tuple[int, int], ...], int, int]] = {}
     for m in _PAIR.finditer(text):
-        value, first, last = (m[2], *m.span(2)) if m[2] else ("", None, None)
+        pieces, first, last = ({m.span(2): None}, *m.span(2)) if m[2] else ({}, None, None)
         for term in _TERMS.finditer(m[3] or ""):
             word, start, end = term[0], term.start() + m.start(3), term.end() + m.start(3)
+            found: tuple[tuple[int, int], ...] = ((start, end),)
             if word[0] in "\"'":
                 word, start, end = word[1:-1], start + 1, end - 1
-                if not value and (scheme := _SCHEMED.match(word)):
-                    word, start = word[scheme.end() :], start + scheme.end()
-                    if not word:
+                if not pieces and (scheme := _SCHEMED.match(word)):
+                    start += scheme.end()
+                    if start == end:
                         continue
+                found = ((start, end),)
             elif word.lstrip("$") in constants:
-                word, start, end = constants[word.lstrip("$")]
-            value += word
+                found, start, end = constants[word.lstrip("$")]
+            pieces |= dict.fromkeys(found)
             first, last = (start, end) if first is None else (first, end if end > first else last)
         if first is not None:
-            constants[m[1]] = (value, first, last)
-            yield m[1], value, first, last
+            constants[m[1]] = tuple(itertools.islice(pieces, PIECES)), first, last
+            yield m[1], tuple(pieces), first, last
 
 
 def find_in_text(text: str | None, threshold: float = 0.55) -> list[dict]:
@@ -120,9 +127,13 @@ def find_in_text(text: str | None, threshold: float = 0.55) -> list[dict]:
     found += [("hex", *m.span(), True, 0.5) for m in _HEX.finditer(text)]
     if "=" in text or ":" in text:
         plain = sorted(f[1:3] for f in found)
-        for name, value, start, end in assigned_literals(text):
-            score = secrecy(name, value)
-            if score >= threshold and not any(s < end and start < e for s, e in plain):
+        reach = list(itertools.accumulate((end for _, end in plain), max))  # the furthest end so far
+        for name, pieces, start, end in assigned_literals(text):
+            before = bisect.bisect_left(plain, (end,))
+            if before and reach[before - 1] > start or not name_weight(name):
+                continue
+            score = secrecy(name, "".join(text[a:b] for a, b in pieces))
+            if score >= threshold:
                 found.append(("literal", start, end, False, score))
     order = {k: i for i, k in enumerate(KINDS)}
     unique = {f[:3]: f for f in found}.values()

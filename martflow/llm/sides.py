@@ -18,6 +18,14 @@ def send_if_small(stored: DataFrame, most_rows: int = 10_000) -> DataFrame:
     return F.broadcast(stored) if stored.limit(most_rows + 1).count() <= most_rows else stored
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 @contextmanager
 def shared_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """The address of a new folder that the driver and all tasks can open with ``pyarrow.fs``; it is deleted at the end."""

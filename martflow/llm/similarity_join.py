@@ -36,6 +36,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from martflow.llm.hashing import chunks, mix, shingle_sets
+from martflow.llm.sides import unused
 from martflow.sources.tables import materialize
 
 #: Two sets link when 100 * intersection >= PERCENT * union.
@@ -350,5 +351,6 @@ def near_duplicate_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str
 def drop_near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", **options) -> DataFrame:
     """``docs`` with one document of each group, that of the least id; rows without an id stay."""
     groups = near_duplicate_groups(docs, doc_id=doc_id, **options)
-    others = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_other"))
-    return docs.join(others, docs[doc_id] == F.col("_other"), "left_anti")
+    other = unused(docs, "_other")
+    others = groups.where("doc_id != component_id").select(F.col("doc_id").alias(other))
+    return docs.join(others, F.col(doc_id) == F.col(other), "left_anti")

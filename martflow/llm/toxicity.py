@@ -109,8 +109,10 @@ def _distinct_texts(texts: Sequence[str | None], labels: Sequence[int]) -> Itera
 def fit(texts: Sequence[str | None], labels: Sequence[int], shares: tuple[float, float] | None = None,
         toxic_bytes: int = 16_384, ordinary_pieces: int = 3_000) -> Model:
     """Train on texts labelled 0 or 1. ``shares`` are those of the labels where the model will be
-    used, if the sample has others."""
+    used, if the sample has others. Without any text that has words, every score is 0."""
     known = list(_distinct_texts(texts, labels))
+    if not known:
+        return Model(_written(""), _written(""), 1, (0.0,) * LEVELS, (0, 0))
     size, seen = Counter(y for _, y in known), {0: Counter(), 1: Counter()}
     for windows, label in known:
         seen[label].update(_pieces(windows))
@@ -155,8 +157,8 @@ def fit_on(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text:
     count = {r["_y"]: r["n"] for r in known.groupBy("_y").agg(F.count("*").alias("n")).collect()}
     total = max(1, sum(count.values()))
     picked = [known.where(F.col("_y") == y).orderBy(F.xxhash64("_id"), "_id").limit(sample_rows) for y in (0, 1)]
-    rows = docs.join(F.broadcast(picked[0].unionByName(picked[1])), docs[doc_id] == F.col("_id"))
-    rows = rows.select(F.col("_id"), F.col(text).alias("_text"), "_y").toPandas().sort_values(["_id", "_text"])
+    texts = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"))
+    rows = texts.join(F.broadcast(picked[0].unionByName(picked[1])), "_id").toPandas().sort_values(["_id", "_text"])
     return fit(rows["_text"].tolist(), rows["_y"].tolist(), (count.get(0, 0) / total, count.get(1, 0) / total))
 
 
