@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.llm import decontamination, mixing, personal_data, similarity_join, toxicity
+from martflow.llm.sides import unused
 from martflow.sources.landing import read_landed
 from martflow.sources.tables import checkpoint_dir
 
@@ -22,7 +23,8 @@ from martflow.sources.tables import checkpoint_dir
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity, learned from the labelled ones, is below 0.3."""
     model = toxicity.fit_on(docs, read_landed(spark, data_dir, "labels"))
-    return toxicity.score_toxicity(docs, model, into="_toxicity").where("_toxicity < 0.3").drop("_toxicity")
+    into = unused(docs, "_toxicity")
+    return toxicity.score_toxicity(docs, model, into=into).where(F.col(into) < 0.3).drop(into)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
