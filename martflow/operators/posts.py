@@ -10,6 +10,8 @@ filter is applied again to the earliest capture (see
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
+from operator import mul, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,35 +31,35 @@ def numeric_id(c: str | Column = "id") -> Column:
     return col.try_cast(NUMERIC_ID)
 
 
-def distinct_posts(posts: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per post id: its earliest capture (``columns`` to keep fewer fields).
+def distinct_posts(posts: DataFrame, columns: list[str] | None = None, last: bool = False) -> DataFrame:
+    """One row per post id: its earliest capture, or its ``last`` (``columns`` to keep fewer fields).
 
-    ``min`` over a struct led by ``ingested_at`` picks the earliest capture
+    ``min`` or ``max`` over a struct led by ``ingested_at`` picks the capture
     deterministically in one aggregation keyed by id (ids are never hot:
     a post has a handful of captures).
     """
     wanted = columns or POST_COLUMNS
     rest = [c for c in wanted if c not in ("id", "ingested_at")]
-    first = posts.groupBy("id").agg(F.min(F.struct("ingested_at", *rest)).alias("_c"))
+    first = posts.groupBy("id").agg((F.max if last else F.min)(F.struct("ingested_at", *rest)).alias("_c"))
     out = ["id", *[F.col(f"_c.{c}").alias(c) for c in rest]]
     if "ingested_at" in wanted:
         out.append(F.col("_c.ingested_at").alias("ingested_at"))
     return first.select(*out)
 
 
-def distinct_posts_where(posts: DataFrame, cond: Column, columns: list[str] | None = None) -> DataFrame:
-    """Earliest capture per id, kept when it satisfies ``cond``.
+def distinct_posts_where(posts: DataFrame, cond: Column, columns: list[str] | None = None, last: bool = False) -> DataFrame:
+    """Earliest (or ``last``) capture per id, kept when it satisfies ``cond``.
 
-    Captures of one post can differ, and the earliest one decides. A post
-    whose earliest capture qualifies has at least one qualifying capture, so
+    Captures of one post can differ, and the chosen one decides. A post
+    whose chosen capture qualifies has at least one qualifying capture, so
     the ids of qualifying captures (found with the filter pushed into the
     scan) bound the work: only their captures are collapsed, and the filter
-    is applied again to the earliest capture. When the candidate ids are
+    is applied again to the chosen capture. When the candidate ids are
     few, adaptive execution broadcasts them and the big table is never
     shuffled.
     """
     candidates = posts.where(cond).select("id").distinct()
-    first = distinct_posts(posts.join(candidates, "id", "left_semi"), POST_COLUMNS)
+    first = distinct_posts(posts.join(candidates, "id", "left_semi"), POST_COLUMNS, last)
     kept = first.where(cond)
     return kept.select(*(columns or POST_COLUMNS))
 
@@ -141,15 +143,40 @@ def mode_matches(mode: dict) -> Column:
     return cond
 
 
-def matched_modes(posts: DataFrame, modes: list[dict]) -> DataFrame:
+def in_mode_window(mode: dict, until: datetime) -> Column:
+    """Predicate of one configured search mode run at ``until``, ignoring its limit."""
+    return created_between(*lookback(until, int(mode["recent_days"]))) & mode_matches(mode)
+
+
+def matched_modes(posts: DataFrame, modes: list[dict], until: datetime | None = None) -> DataFrame:
     """``posts`` once for each mode that they match, with its name, in one scan.
 
-    Each post gets the array of modes it matches, so adding a mode adds an expression, not a scan.
+    Each post gets the array of modes it matches, so adding a mode adds an expression, not a scan. With ``until``
+    only posts in a mode's look-back window match it.
     """
-    hits = F.array(*[F.when(mode_matches(m), F.lit(m["mode"])) for m in modes]).cast("array<string>")
+    hits = F.array(*[
+        F.when(mode_matches(m) if until is None else in_mode_window(m, until), F.lit(m["mode"])) for m in modes
+    ]).cast("array<string>")
     return posts.withColumn("mode", F.explode(hits)).where(F.col("mode").isNotNull())
 
 
+def search_modes(posts: DataFrame, modes: list[dict], until: datetime, last: bool = False) -> DataFrame:
+    """Results of all ``modes`` run at ``until``, from one search: ``mode`` and the columns of a post.
+
+    Only modes with a limit are ranked, and each map task keeps no more than the largest limit per mode.
+    """
+    found = distinct_posts_where(posts, reduce(or_, [in_mode_window(m, until) for m in modes]), last=last)
+    hits = matched_modes(found, modes, until)
+    limits = {m["mode"]: int(m["max_results"]) for m in modes if m.get("max_results") is not None}
+    if not limits:
+        return hits
+    newest = Window.partitionBy("mode").orderBy(F.desc("created_at"), numeric_id().desc_nulls_last(), F.desc("id"))
+    ranked = hits.where(F.col("mode").isin(*limits)).withColumn("_rank", F.row_number().over(newest))
+    within = reduce(or_, [(F.col("mode") == m) & (F.col("_rank") <= n) for m, n in limits.items()])
+    kept = ranked.where(F.col("_rank") <= max(limits.values())).where(within).drop("_rank")
+    return hits.where(~F.col("mode").isin(*limits)).unionByName(kept)
+
+
 def mode_hits_by_day(posts: DataFrame, modes: list[dict]) -> DataFrame:
     """Matching posts per mode and day."""
     found = matched_modes(distinct_posts(posts, ["id", "text", "lang", "created_at"]), modes)
@@ -194,6 +221,29 @@ def token_frequency_by_lang(posts: DataFrame) -> DataFrame:
     )
 
 
+def word_associations(posts: DataFrame, term: str = "belvária") -> DataFrame:
+    """How much commoner or rarer each token is in posts that mention ``term`` than in others of the same language.
+
+    ``posts`` (text, lang) hold each post once; those without text don't count, and a token counts once per post. The score
+    is the chi-square statistic of the two-by-two table of posts, negative for tokens that avoid the term; null if a margin is 0.
+    Counts are combined before the shuffle, and the totals that they meet have one row per language.
+    """
+    words = posts.where(F.col("text").isNotNull()).select("lang", F.array_distinct(tokens("text")).alias("tokens"))
+    words = words.withColumn("named", F.array_contains("tokens", term).cast("int"))
+    totals = words.groupBy(F.col("lang").alias("_lang")).agg(F.count("*").alias("_posts"), F.sum("named").alias("_named"))
+    counts = words.select("lang", "named", F.explode("tokens").alias("token")).where(F.col("token") != term).groupBy("lang", "token").agg(
+        F.sum("named").alias("n_with"), F.sum(1 - F.col("named")).alias("n_without"))
+    table = counts.join(totals, F.col("lang").eqNullSafe(F.col("_lang")))
+
+    whole = "decimal(18,0)"  # products of two counts stay exact
+    a, b = F.col("n_with").cast(whole), F.col("n_without").cast(whole)
+    c, d = (F.col("_named") - F.col("n_with")).cast(whole), (F.col("_posts") - F.col("_named") - F.col("n_without")).cast(whole)
+    lean = (a * d - b * c).cast("double")
+    margins = [(x + y).cast("double") for x, y in ((a, b), (c, d), (a, c), (b, d))]
+    score = F.try_divide(F.col("_posts") * lean * F.abs(lean), reduce(mul, margins))
+    return table.select("lang", "token", "n_with", "n_without", score.alias("score"))
+
+
 def capture_latency_by_day(posts: DataFrame) -> DataFrame:
     """Per day written: posts, nearest-rank p50/p95 and max of capture latency (s)."""
     first = posts.groupBy("id").agg(F.min("ingested_at").alias("_ing"), F.min("created_at").alias("created_at"))

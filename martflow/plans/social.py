@@ -3,13 +3,14 @@
 The configured searches live in the ``search_modes`` table (mode, terms,
 lang, max_results, recent_days, target_table). A search never reads the
 clock: the run time ``until`` is an argument, and the look-back window is
-``[until - recent_days, until)``.
+``[until - recent_days, until)``. Without the argument it is the midnight after the
+newest captured post, so that a daily run moves on with the posts.
 """
 
 from __future__ import annotations
 
 import logging
-from datetime import datetime
+from datetime import datetime, time, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,8 @@ from martflow.sources.tables import TableStore
 
 log = logging.getLogger(__name__)
 
-#: Default run time: the day after the captured period ends.
-DEFAULT_UNTIL = datetime(2024, 7, 1)
+#: Results of all searches of a run, with the mode that found them.
+ALL_RESULTS = "raw.search_results"
 
 #: Built-in searches (terms, language, limit, look-back days, target table).
 KEYWORDS_MODE = {"mode": "palavras", "terms": ["belvária", "maquiagem"], "lang": None, "max_results": None,
@@ -40,6 +41,14 @@ def load_modes(spark: SparkSession, data_dir: str) -> list[dict]:
     return [r.asDict() for r in L.search_modes(spark, data_dir).collect()]
 
 
+def run_time(posts: DataFrame, until: datetime | None) -> datetime:
+    """``until``, or the midnight after the newest of ``posts``; this reads their times alone."""
+    if until is None:
+        newest = posts.agg(F.max("created_at")).first()[0] or datetime(1970, 1, 1)
+        until = datetime.combine(newest.date() + timedelta(days=1), time())
+    return until
+
+
 def run_mode(posts: DataFrame, users: DataFrame, mode: dict, until: datetime) -> DataFrame:
     """One search mode: (author_id, text, name) of the matching posts."""
     since, until = P.lookback(until, int(mode["recent_days"]))
@@ -49,34 +58,35 @@ def run_mode(posts: DataFrame, users: DataFrame, mode: dict, until: datetime) ->
     )
 
 
-def _store_search(spark: SparkSession, data_dir: str, mode: dict, until: datetime,
+def _store_search(spark: SparkSession, data_dir: str, mode: dict, until: datetime | None,
                   store: TableStore | None) -> DataFrame:
     store = store or TableStore(spark)
-    result = run_mode(L.social_posts(spark, data_dir), L.social_users(spark, data_dir), mode, until)
+    posts = L.social_posts(spark, data_dir)
+    result = run_mode(posts, L.social_users(spark, data_dir), mode, run_time(posts, until))
     store.write(result, mode["target_table"], string_columns=["author_id"])
     return store.read(mode["target_table"])
 
 
-def search_keywords(spark: SparkSession, data_dir: str, until: datetime = DEFAULT_UNTIL,
+def search_keywords(spark: SparkSession, data_dir: str, until: datetime | None = None,
                     store: TableStore | None = None) -> DataFrame:
     """Posts of the last seven days with both 'belvária' and 'maquiagem'."""
     return _store_search(spark, data_dir, KEYWORDS_MODE, until, store)
 
 
-def search_latest_50(spark: SparkSession, data_dir: str, until: datetime = DEFAULT_UNTIL,
+def search_latest_50(spark: SparkSession, data_dir: str, until: datetime | None = None,
                      store: TableStore | None = None) -> DataFrame:
     """The fifty latest posts of the last seven days with 'belvária'."""
     return _store_search(spark, data_dir, LATEST_50_MODE, until, store)
 
 
-def search_language(spark: SparkSession, data_dir: str, until: datetime = DEFAULT_UNTIL,
+def search_language(spark: SparkSession, data_dir: str, until: datetime | None = None,
                     store: TableStore | None = None) -> DataFrame:
     """Posts of the last seven days with 'belvária' tagged 'pt'."""
     return _store_search(spark, data_dir, LANGUAGE_MODE, until, store)
 
 
 def search_mode_dispatch(spark: SparkSession, data_dir: str, mode: str = "palavras",
-                         until: datetime = DEFAULT_UNTIL, store: TableStore | None = None) -> DataFrame:
+                         until: datetime | None = None, store: TableStore | None = None) -> DataFrame:
     """Run one configured mode by name and replace its target table.
 
     An unknown mode writes nothing, logs the bad name and returns no rows.
@@ -88,19 +98,34 @@ def search_mode_dispatch(spark: SparkSession, data_dir: str, mode: str = "palavr
     return _store_search(spark, data_dir, modes[mode], until, store)
 
 
-def search_all_modes(spark: SparkSession, data_dir: str, until: datetime = DEFAULT_UNTIL,
+def search_all_modes(spark: SparkSession, data_dir: str, until: datetime | None = None,
                      store: TableStore | None = None) -> DataFrame:
-    """Run every configured mode for one run time, write each target table,
-    and return all results stacked with the mode name."""
+    """Run every configured mode for one run time in one search, write all target tables
+    at once, and return all results stacked with the mode name."""
     store = store or TableStore(spark)
-    posts, users = L.social_posts(spark, data_dir), L.social_users(spark, data_dir)
-    frames = []
-    for m in load_modes(spark, data_dir):
-        store.write(run_mode(posts, users, m, until), m["target_table"], string_columns=["author_id"])
-        frames.append(store.read(m["target_table"]).select(F.lit(m["mode"]).alias("mode"), "author_id", "text", "name"))
-    if not frames:
+    posts, users, modes = L.social_posts(spark, data_dir), L.social_users(spark, data_dir), load_modes(spark, data_dir)
+    if not modes:
         return spark.createDataFrame([], "mode string, author_id string, text string, name string")
-    return reduce(DataFrame.unionByName, frames)
+    found = P.author_names(P.search_modes(posts, modes, run_time(posts, until)), users)
+    staged = {ALL_RESULTS: store.stage(found.select("mode", "author_id", "text", "name"), ALL_RESULTS, string_columns=["author_id"])}
+    results = store.read_staged(ALL_RESULTS, staged[ALL_RESULTS])
+    for table in dict.fromkeys(m["target_table"] for m in modes):  # modes may share a table
+        own = [m["mode"] for m in modes if m["target_table"] == table]
+        staged[table] = store.stage(results.where(F.col("mode").isin(*own)).drop("mode"), table)
+    store.publish(staged)
+    return store.read(ALL_RESULTS)
+
+
+def search_mode_run_time(spark: SparkSession, data_dir: str, until: datetime | None = None) -> DataFrame:
+    """Posts that every configured search finds at one run time, as last captured, with their times and authors' names."""
+    posts = L.social_posts(spark, data_dir)
+    found = P.search_modes(posts, load_modes(spark, data_dir), run_time(posts, until), last=True)
+    return P.author_names(found, L.social_users(spark, data_dir)).select("mode", "id", "created_at", "author_id", "text", "name")
+
+
+def brand_word_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that go with the brand belvária, or avoid it, per language tag."""
+    return P.word_associations(profiles.last_captures(L.social_posts(spark, data_dir), "text", "lang"))
 
 
 def mode_hits_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from martflow.functions.columns import lowercase_columns as lower_names
 from martflow.operators import posts as P
 from martflow.operators import responses as R
 from martflow.operators import sales as S
-from martflow.plans.social import DEFAULT_UNTIL
+from martflow.plans.social import run_time
 from martflow.sources import landing as L
 from martflow.sources.tables import TableStore
 
@@ -146,10 +146,10 @@ def filter_language(spark: SparkSession, data_dir: str, lang: str = "pt") -> Dat
     return P.distinct_posts_where(posts, F.col("lang") == lang)
 
 
-def filter_recent(spark: SparkSession, data_dir: str, until: datetime = DEFAULT_UNTIL, days: int = 7) -> DataFrame:
+def filter_recent(spark: SparkSession, data_dir: str, until: datetime | None = None, days: int = 7) -> DataFrame:
     """Distinct posts created in the ``days`` before ``until``."""
-    since, until = P.lookback(until, days)
-    return P.distinct_posts_where(L.social_posts(spark, data_dir), P.created_between(since, until))
+    posts = L.social_posts(spark, data_dir)
+    return P.distinct_posts_where(posts, P.created_between(*P.lookback(run_time(posts, until), days)))
 
 
 def latest_n(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:

@@ -2,6 +2,7 @@
 top-k without a global sort, and Python only where it is needed."""
 
 import re
+from datetime import datetime
 
 from martflow.operators import sales as S
 from martflow.plans import replies, sales, social
@@ -30,7 +31,7 @@ def test_trusted_scan_pushes_sheet_filter(spark, data_root):
 
 def test_latest_50_is_a_top_k_not_a_sort(spark, data_root):
     df = social.run_mode(L.social_posts(spark, f"{data_root}/sf0.001"), L.social_users(spark, f"{data_root}/sf0.001"),
-                         social.LATEST_50_MODE, social.DEFAULT_UNTIL)
+                         social.LATEST_50_MODE, datetime(2024, 7, 1))
     p = plan(df)
     assert "TakeOrderedAndProject(limit=50" in p
     assert "GreaterThanOrEqual(created_at" in p  # the time window reaches the scan
