@@ -19,10 +19,10 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from martflow.plans import models, quality, replies, sales, social, steps, workbooks
+from martflow.plans import models, quality, removal, replies, sales, social, star, steps, workbooks
 from martflow.sources.tables import TableStore
 
-MODULES = (sales, workbooks, quality, social, replies, models, steps)
+MODULES = (sales, workbooks, quality, social, replies, models, removal, star, steps)
 
 
 def find_job(name: str):

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -148,6 +148,22 @@ def stack_marts(marts: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def store_number(path: str) -> Column:
+    """Number of the store that a workbook's file name tells: the digits after ``loja ``, or else those between
+    the first two underscores; null where there are none."""
+    name = F.substring_index(path, "/", -1)
+    digits = F.when(name.contains("loja "), F.regexp_extract(name, "loja ([0-9]+)", 1)).otherwise(F.regexp_extract(name, "^[^_]*_([0-9]+)_", 1))
+    return digits.try_cast("bigint")
+
+
+def store_months(sheets: DataFrame, files: DataFrame, prefix: str = SALES_PREFIX) -> DataFrame:
+    """Units per store and month. Equal rows of one store and day count once, so copied workbooks add nothing; those of
+    different stores all count."""
+    stores = files.select("file_id", store_number("path").alias("store"))
+    raw = raw_sales(sheets, files, prefix, keep_source=True).drop("row_num").join(stores, "file_id").drop("file_id")
+    return sales_by(clean_sales(raw), "store", "ano_venda", "mes_venda")
+
+
 def month_restatements(sheets: DataFrame, files: DataFrame, prefix: str = SALES_PREFIX) -> DataFrame:
     """History of each sales month's total: one row per day on which workbooks added trusted rows to it.
 

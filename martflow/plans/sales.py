@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 
 RAW_TABLE = "raw.tb_vendas"
 TRUSTED_TABLE = "trusted.tb_vendas"
+#: Ids of landed files that were withdrawn; loads leave them out.
+WITHDRAWN = "raw.withdrawn_files"
 
 
 def _landing(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -44,13 +46,18 @@ def trusted_sales(spark: SparkSession, data_dir: str, prefix: str = L.SALES_PREF
 # ---------------------------------------------------------------------------
 # Stored pipeline stages
 # ---------------------------------------------------------------------------
+def without_withdrawn(store: TableStore, files: DataFrame) -> DataFrame:
+    """Landed ``files`` but those withdrawn from this store."""
+    return files.join(store.read(WITHDRAWN), "file_id", "left_anti") if store.exists(WITHDRAWN) else files
+
+
 def load_raw(store: TableStore, sheets: DataFrame, files: DataFrame, prefix: str = L.SALES_PREFIX) -> None:
     """Replace raw.tb_vendas with the first sheet of every file under ``prefix``.
 
     No matching file is an error raised before anything is written, so the
     old raw table stays.
     """
-    matched = L.list_files(files, prefix)
+    matched = L.list_files(without_withdrawn(store, files), prefix)
     raw = S.raw_sales(sheets, matched, prefix)
     store.write(raw, RAW_TABLE, string_columns=["MARCA"])
 
@@ -101,6 +108,7 @@ STAGES = ["raw", "trusted", *S.MARTS]
 def refresh_sales(
     store: TableStore, sheets: DataFrame | None, files: DataFrame | None, prefix: str = L.SALES_PREFIX, run_id: str | None = None,
     stop_after: str | None = None, workbooks: DataFrame | None = None,
+    also: dict[str, dict] | None = None,
 ) -> DataFrame | None:
     """The daily refresh: raw, then trusted, then the four marts, each stage
     reading what the one before wrote.
@@ -113,6 +121,7 @@ def refresh_sales(
     again with the same id resumes after the last finished stage. ``stop_after`` ends the
     run after the named stage (to resume later) and returns nothing. With ``workbooks``
     (``path``, ``content``) the raw stage decodes these objects, every column included, instead of reading the landed cell table.
+    Staged versions in ``also`` are published together with the tables of the run.
     """
     if run_id and store.stage_result(run_id, "published"):
         log.info("run %s has already finished", run_id)
@@ -123,7 +132,7 @@ def refresh_sales(
     def raw() -> dict:
         if workbooks is not None:
             return store.stage(S.raw_from_workbooks(workbooks, "path"), RAW_TABLE)
-        return store.stage(S.raw_sales(sheets, L.list_files(files, prefix), prefix), RAW_TABLE, string_columns=["MARCA"])
+        return store.stage(S.raw_sales(sheets, L.list_files(without_withdrawn(store, files), prefix), prefix), RAW_TABLE, string_columns=["MARCA"])
 
     def trusted() -> dict:
         rows = store.read_staged(RAW_TABLE, staged[RAW_TABLE])
@@ -148,7 +157,7 @@ def refresh_sales(
             staged[table] = done
         if stage == stop_after:
             return None
-    store.publish(staged)
+    store.publish(staged | (also or {}))
     if run_id:
         store.mark_stage(run_id, "published", {"tables": sorted(staged)})
     return read_marts(store)
@@ -323,15 +332,13 @@ def same_day_merge_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.same_day_merge_loss(raw, S.clean_sales(raw))
 
 
-def mart_checks(trusted: DataFrame) -> DataFrame:
+def mart_checks(trusted: DataFrame, marts: dict[str, DataFrame]) -> DataFrame:
     """Values behind the six consistency checks, computed in one job.
 
     Rows: each mart's total, the number of months where a name-level mart
     summed over its name differs from the year/month mart, and the trusted
-    total. The de-duplication exchange is shared by every branch (exchange
-    reuse), so trusted rows are computed once.
+    total.
     """
-    marts = {label: S.mart(trusted, label) for label in S.MARTS}
     checks = [
         m.agg(F.sum("qtd_venda").alias("v")).select(F.lit(f"total_{label}").alias("check"), "v")
         for label, m in marts.items()
@@ -350,10 +357,14 @@ def mart_checks(trusted: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, checks)
 
 
-def mart_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the marts agree with trusted and with each other; fails the
-    run when a check fails."""
-    values = {r["check"]: r["v"] for r in mart_checks(trusted_sales(spark, data_dir)).collect()}
+def mart_consistency_check(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Check that the stored marts agree with the stored trusted table and with each other; fails the
+    run when a check fails. A store without marts is refreshed first."""
+    store = store or TableStore(spark)
+    if not all(store.exists(table) for table, _ in S.MARTS.values()):
+        daily_sales_refresh(spark, data_dir, store)
+    marts = {label: store.read(table) for label, (table, _) in S.MARTS.items()}
+    values = {r["check"]: r["v"] for r in mart_checks(store.read(TRUSTED_TABLE), marts).collect()}
     t = values.pop("trusted_total")
     rows = []
     for label in S.MARTS:
@@ -387,6 +398,11 @@ def incremental_trusted_upsert(spark: SparkSession, data_dir: str, store: TableS
     return store.read(INCREMENTAL_TABLE, TRUSTED_SCHEMA).select(*S.TRUSTED_COLUMNS)
 
 
+def sales_by_store_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per store and month; the store is named by the workbook's file name."""
+    return S.store_months(*_landing(spark, data_dir))
+
+
 def month_total_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each sales month's total changed from day to day as workbooks landed."""
     return S.month_restatements(*_landing(spark, data_dir))
