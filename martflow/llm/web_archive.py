@@ -32,6 +32,8 @@ from martflow.sources.tables import checkpoint_dir, materialize
 LEAST_SHARED = 100
 #: Captures in one block of the index.
 BLOCK = 3000
+#: Stored bytes that one task reads back.
+TASK_BYTES = 8 << 20
 #: Rows that share a payload are spread over this many keys when they look for its first page.
 SALTS = 32
 
@@ -140,7 +142,8 @@ def read_captures(keys: DataFrame, directory: DataFrame, folder: str, most_block
     The directory goes to every task; it has one row per block, and one of more than
     ``most_blocks`` is searched in parts.
     """
-    wanted = keys.select("key").where("key is not null").distinct().repartitionByRange("key").sortWithinPartitions("key")
+    tasks = stored_bytes(keys.sparkSession, folder) // TASK_BYTES + 1  # keys are small, what they name isn't
+    wanted = keys.select("key").where("key is not null").distinct().repartitionByRange(tasks, "key").sortWithinPartitions("key")
     parts, part = [], []
     for row in directory.orderBy("first").toLocalIterator():
         part.append((row["last"], row["first"], row["index"], row["start"], row["length"]))
@@ -192,6 +195,12 @@ def _search(wanted: DataFrame, blocks: list[tuple], folder: str) -> DataFrame:
     return wanted.mapInArrow(read, "key string, headers map<string,string>, payload binary")
 
 
+def stored_bytes(spark, folder: str) -> int:
+    """Size of all files under ``folder``."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(at).getLength()
+
+
 def new_folder(spark) -> str:
     """A new folder for archives under the shared checkpoint folder."""
     path = f"{checkpoint_dir(spark)}/archives-{uuid.uuid4().hex}"
