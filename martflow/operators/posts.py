@@ -334,3 +334,35 @@ def profile_history(users: DataFrame) -> DataFrame:
     return kept.select(
         "id", F.col("observed_at").alias("valid_from"), nxt.alias("valid_to"), *PROFILE_FIELDS
     ).withColumn("is_current", F.col("valid_to").isNull())
+
+
+def name_mentions(posts: DataFrame, names: DataFrame, lead: int = 3) -> DataFrame:
+    """Distinct (id, name) of ``posts`` (id, text) and the ``names`` (name, each once) whose tokens occur in the text side by side.
+
+    Each run of up to ``lead`` tokens of a post is looked up among the beginnings of names, so the work grows with the
+    posts and not with the number of names. Names of more tokens are then compared with the whole text.
+    """
+    words = names.select("name", tokens("name").alias("_words")).where(F.size("_words") > 0)
+    words = words.select("name", F.array_join(F.slice("_words", 1, lead), " ").alias("_run"),
+                         F.when(F.size("_words") > lead, F.array_join("_words", " ")).alias("_whole"))
+    texts = posts.select("id", tokens("text").alias("_tokens")).where(F.size("_tokens") > 0)
+    starts = F.sequence(F.lit(1), F.size("_tokens"))  # runs that reach the end are shorter ones once more
+    runs = F.flatten(F.array(*[F.transform(starts, lambda i: F.array_join(F.slice("_tokens", i, n), " ")) for n in range(1, lead + 1)]))
+    found = texts.select("id", F.explode(F.array_distinct(runs)).alias("_run")).join(words, "_run")
+    long = found.where("_whole IS NOT NULL").join(texts, "id").where(
+        F.concat(F.lit(" "), F.array_join("_tokens", " "), F.lit(" ")).contains(F.concat(F.lit(" "), "_whole", F.lit(" "))))
+    return found.where("_whole IS NULL").select("id", "name").unionByName(long.select("id", "name"))
+
+
+def posts_naming_pairs(posts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``pairs`` (marca_key, linha_key, each pair once) with ``n_posts`` that name both and their distinct ``n_authors``.
+
+    ``posts`` (id, author_id, text) hold each post once. Only names that occur in one post meet each other.
+    """
+    keys = ["marca_key", "linha_key"]
+    names = pairs.select(F.explode(F.array(*keys)).alias("name")).distinct()
+    named = name_mentions(posts, names).groupBy("id").agg(F.collect_set("name").alias("_names")).where(F.size("_names") > 0)
+    both = named.select("id", "_names", F.explode("_names").alias("marca_key")).select("id", "marca_key", F.explode("_names").alias("linha_key"))
+    sold = both.join(pairs.select(*keys), keys).join(posts.select("id", "author_id"), "id")
+    counts = sold.groupBy(*keys).agg(F.count("*").alias("n_posts"), F.countDistinct("author_id").alias("n_authors"))
+    return pairs.join(counts, keys, "left").na.fill(0, ["n_posts", "n_authors"])

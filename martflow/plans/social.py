@@ -16,11 +16,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martflow.functions.text import brand_key
 from martflow.operators import posts as P
 from martflow.operators import profiles
 from martflow.operators import responses as R
+from martflow.operators import sales as S
+from martflow.plans.sales import trusted_sales
 from martflow.sources import landing as L
-from martflow.sources.tables import TableStore
+from martflow.sources.tables import TableStore, materialize
 
 log = logging.getLogger(__name__)
 
@@ -217,3 +220,12 @@ def search_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of the posts each configured search should find that its landed replies returned, per day."""
     posts = profiles.last_captures(L.social_posts(spark, data_dir), "text", "lang", "created_at")
     return P.search_coverage(posts, R.returned_ids(L.search_responses(spark, data_dir)), load_modes(spark, data_dir))
+
+
+def sold_names_in_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts that name a brand and a product line sold together, next to the units sold; spelling variants are folded."""
+    sold = S.sales_by(trusted_sales(spark, data_dir), "marca", "linha")
+    sold = sold.select(brand_key("marca").alias("marca_key"), brand_key("linha").alias("linha_key"), "qtd_venda")
+    pairs = materialize(S.sales_by(sold.where("marca_key IS NOT NULL AND linha_key IS NOT NULL"), "marca_key", "linha_key"))
+    posts = profiles.last_captures(L.social_posts(spark, data_dir), "author_id", "text").withColumn("text", brand_key("text"))
+    return P.posts_naming_pairs(posts, pairs).select("marca_key", "linha_key", "n_posts", "n_authors", "qtd_venda")

@@ -300,3 +300,11 @@ def test_untagged_post_without_text_keeps_its_row(spark):
     found = {r.id: r.predicted_lang for r in language.tag_untagged(posts).collect()}
     assert set(found) == {"3", "4"}
     assert found["3"] is None
+
+
+def test_names_are_found_as_whole_runs_of_tokens(spark):
+    posts = spark.createDataFrame(
+        [("1", "a b c d e"), ("2", "a b c x d e"), ("3", "ab c"), ("4", None), ("5", ""), ("6", "b, c! b c")], "id string, text string")
+    names = spark.createDataFrame([("b c",), ("a b c d",), ("c",), ("!",), ("d e f",)], "name string")
+    found = {tuple(r) for r in P.name_mentions(posts, names).collect()}
+    assert found == {("1", "b c"), ("1", "a b c d"), ("1", "c"), ("2", "b c"), ("2", "c"), ("3", "c"), ("6", "b c"), ("6", "c")}
