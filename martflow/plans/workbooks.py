@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martflow.operators import sales as S
-from martflow.plans.sales import RAW_TABLE, refresh_sales
+from martflow.plans.sales import RAW_TABLE, refresh_sales, trusted_sales
 from martflow.sources import landing as L
 from martflow.sources.tables import TableStore, materialize
-from martflow.sources.workbooks import decode_workbooks, infer_columns, list_objects
+from martflow.sources.workbook_writer import write_workbooks
+from martflow.sources.workbooks import decode_workbooks, infer_columns, list_objects, read_workbooks
+
+#: The report workbooks, one per product line.
+LINE_REPORTS = "reports.vendas_linha"
 
 
 def matched_workbooks(spark: SparkSession, data_dir: str, prefix: str = L.SALES_PREFIX) -> DataFrame:
@@ -45,3 +50,25 @@ def workbook_folder_refresh(spark: SparkSession, data_dir: str, store: TableStor
     """The daily sales run from a folder of .xlsx files: those under ``data_dir`` whose relative path starts with ``prefix``."""
     workbooks = list_objects(spark, data_dir, prefix).select("path", "content")
     return refresh_sales(store or TableStore(spark), None, None, workbooks=workbooks)
+
+
+def line_year_report(trusted: DataFrame) -> DataFrame:
+    """Units per line, year and brand, with a column for each month and one for the year. Rows without a date are left out."""
+    months = [F.sum(F.when(F.col("mes_venda") == m, F.col("qtd_venda"))).alias(f"qtd_{m:02d}") for m in range(1, 13)]
+    return trusted.where("ano_venda IS NOT NULL").groupBy("linha", "ano_venda", "marca").agg(*months, F.sum("qtd_venda").alias("qtd_ano"))
+
+
+def line_report_workbooks(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Write one .xlsx workbook per product line, with a sheet per year and brands by month; returns the rows read back from the files.
+
+    The new workbooks replace those of the last run all at once, so none is left of a line that is gone.
+    """
+    store = store or TableStore(spark)
+    report = line_year_report(trusted_sales(spark, data_dir)).withColumn("ano_venda", F.col("ano_venda").cast("bigint"))
+    folder, staged = store.stage_files(LINE_REPORTS)
+    written = write_workbooks(report, "linha", "ano_venda", folder)
+    store.publish({LINE_REPORTS: staged})
+    store.retire(LINE_REPORTS)
+    if not written:
+        return report.limit(0)
+    return read_workbooks(spark, folder, "", report.schema, sheet=None).drop("path", "row_num").withColumn("ano_venda", F.col("ano_venda").cast("int"))

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 import time
 import uuid
 from collections.abc import Iterable, Sequence
@@ -174,6 +175,15 @@ class TableStore:
             folders = [f"{f}/{child}" for f in folders for child in self._names(f"{self.table_path(name)}/{f}") if "=" in child]
         return {"folders": folders, "partitions": list(replace_by), "schema": df._jdf.schema().toDDL()}
 
+    def stage_files(self, name: str) -> tuple[str, dict]:
+        """A new, empty version of ``name`` for files of any kind: the URI of its folder, which the caller fills before :meth:`publish`."""
+        folder = f"v{int(time.time() * 1_000_000):017d}-{uuid.uuid4().hex[:8]}"
+        self._made.setdefault(name, []).append(folder)
+        fs, p = _hadoop_path(self.spark, f"{self.table_path(name)}/{folder}")
+        fs.mkdirs(p)
+        uri = fs.makeQualified(p).toString()
+        return re.sub("^file:/(?!/)", "file:///", uri), {"folders": [folder], "partitions": []}
+
     def publish(self, staged: dict[str, dict], extend: bool = False) -> None:
         """Make staged versions the current ones, all at once. ``extend`` keeps the folders of partitioned tables and
         adds the new ones, instead of replacing the partitions that the new version holds."""

@@ -229,8 +229,9 @@ def _read(files: DataFrame, key: str, schema: T.StructType, each) -> DataFrame:
     return files.select(key, "content").mapInArrow(decode, schema)
 
 
-def decode_workbooks(files: DataFrame, schema: T.StructType, key: str = "file_id", sheet: int | str = 0) -> DataFrame:
-    """``key``, ``row_num`` and the columns of ``schema`` for each row below the header of one sheet of every workbook.
+def decode_workbooks(files: DataFrame, schema: T.StructType, key: str = "file_id", sheet: int | str | None = 0) -> DataFrame:
+    """``key``, ``row_num`` and the columns of ``schema`` for each row below the header of one sheet of every workbook,
+    or of all sheets if ``sheet`` is null.
 
     ``files`` has the columns ``key`` and ``content``. Columns match header names ignoring case; a value that its
     column's type cannot hold is null (see :func:`infer_columns`). An unreadable workbook fails the job.
@@ -241,7 +242,10 @@ def decode_workbooks(files: DataFrame, schema: T.StructType, key: str = "file_id
                        *((f.name, _ARROW[type(f.dataType)]) for f in schema.fields)])
 
     def each(name: object, content: bytes) -> Iterator[pa.RecordBatch]:
-        page = open_sheet(content, sheet)
+        for chosen in range(len(_Workbook(content).sheets)) if sheet is None else [sheet]:
+            yield from rows_of(name, open_sheet(content, chosen))
+
+    def rows_of(name: object, page: Sheet) -> Iterator[pa.RecordBatch]:
         places = {n: at for at, n in page.header.items()}
         columns: list[list] = [[] for _ in arrow]
 

@@ -11,6 +11,7 @@ from martflow.operators import sales as S
 from martflow.plans import workbooks as jobs
 from martflow.sources import workbooks as W
 from martflow.sources.landing import SALES_CELLS
+from martflow.sources.workbook_writer import write_workbooks
 from pyspark.sql import types as T
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" ' \
@@ -164,3 +165,20 @@ def test_types_hold_all_values_in_any_order(spark, tmp_path):
     raw = S.raw_from_workbooks(table, "file_id", columns)
     assert {(r.ID, r.MARCA, r.DAY, r.PART, r.MIXED, r.FLAG) for r in raw.collect()} == {
         (1, "7", dt.datetime(2019, 1, 1), 1.0, "1", True), (2, "x", dt.datetime(2019, 1, 2), 1.5, "2019-01-01", None), (None,) * 6}
+
+
+def test_report_workbooks_keep_every_text_and_replace_the_last_ones(spark, store):
+    # made-up names that are easily damaged
+    names = [None, "", " a ", "A", "a", "x\ny\r\n", "_x0041_", "<&>\"'", "\x01\t", "é/\U0001f600", "1"]
+    rows = [(line, year, name, 7 if name else None) for line in names for year in (2020, 2021) for name in names]
+    df = spark.createDataFrame(rows, "linha string, ano_venda bigint, marca string, qtd bigint")
+    folder, staged = store.stage_files("reports")
+    assert write_workbooks(df, "linha", "ano_venda", folder) == len(names)
+    store.publish({"reports": staged})
+    back = W.read_workbooks(spark, folder, "", df.schema, sheet=None).drop("path", "row_num")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+    again, staged = store.stage_files("reports")
+    write_workbooks(df.where("linha = 'a'"), "linha", "ano_venda", again)
+    store.publish({"reports": staged})
+    assert store.retire("reports") == 1
+    assert W.read_workbooks(spark, again, "", df.schema, sheet=None).select("path").distinct().count() == 1
