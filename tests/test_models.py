@@ -92,3 +92,9 @@ def test_language_model_held_out_accuracy(spark, data_root):
     pred = LG.predict(model, test)
     acc = pred.where(F.col("lang") == F.col("predicted_lang")).count() / pred.count()
     assert acc > 0.9
+
+
+def test_pairs_of_split_groups_are_whole(spark):
+    members = spark.createDataFrame([(str(i), "a" if i < 40 else str(i // 2)) for i in range(50)], "id string, set_id string")
+    pairs = [tuple(map(int, r)) for r in SIM.pairs_within(members, block=7).collect()]
+    assert sorted(pairs) == sorted([(i, j) for i in range(40) for j in range(i + 1, 40)] + [(i, i + 1) for i in range(40, 50, 2)])
