@@ -102,8 +102,8 @@ def date_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_format_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw sale date as 'yyyy-MM-dd' day text, time of day dropped."""
-    return _raw(spark, data_dir).select("DATA_VENDA", F.date_format("DATA_VENDA", "yyyy-MM-dd").alias("data_venda"))
+    """Each raw sale date with its 'yyyy-MM-dd' day text, time of day dropped."""
+    return _raw(spark, data_dir).select("DATA_VENDA", F.date_format("DATA_VENDA", "yyyy-MM-dd").alias("dia_venda"))
 
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from martflow.operators import sales as S
 from martflow.plans import incremental as INC
 from martflow.plans import sales as jobs
+from martflow.plans import steps
 
 
 def test_failed_write_keeps_previous_version(spark, store):
@@ -131,3 +132,12 @@ def configured_modes(spark, d):
     from martflow.sources import landing
 
     return landing.search_modes(spark, d).collect()
+
+
+def test_sale_days_can_be_stored(spark, tmp_path):
+    """Column names that differ only in case can't be written to one table."""
+    row = "1L AS file_id, 0 AS sheet_index, 1 AS row_num, 1L AS ID_MARCA, 'a' AS MARCA, 1L AS ID_LINHA, 'b' AS LINHA, 1L AS QTD_VENDA, '' AS OBS"
+    spark.sql(f"SELECT {row}, timestamp_ntz'2023-05-06 07:08:09' AS DATA_VENDA").write.parquet(f"{tmp_path}/sheet_sales.parquet")
+    spark.sql("SELECT 1L AS file_id, 'files/Base.xlsx' AS path").write.parquet(f"{tmp_path}/workbook_files.parquet")
+    steps.date_format_day(spark, str(tmp_path)).write.parquet(f"{tmp_path}/days")
+    assert [r.dia_venda for r in spark.read.parquet(f"{tmp_path}/days").collect()] == ["2023-05-06"]
