@@ -4,6 +4,7 @@ top-k without a global sort, and Python only where it is needed."""
 import re
 from datetime import datetime
 
+from martflow.operators import posts as P
 from martflow.operators import sales as S
 from martflow.plans import replies, sales, social
 from martflow.sources import landing as L
@@ -56,3 +57,10 @@ def test_python_only_in_the_brand_fold(spark, data_root):
     for df in (sales.brand_month_over_month(spark, d), social.token_frequency_by_lang(spark, d),
                social.mode_hits_by_day(spark, d)):
         assert "Python" not in plan(df)
+
+
+def test_word_counts_hold_no_row_per_word_and_post(spark):
+    posts = spark.sql("SELECT * FROM VALUES ('1', 'a b A', 'pt'), ('2', 'a', 'pt'), ('3', NULL, 'pt') AS t(id, text, lang)")
+    df = P.token_frequency_by_lang(posts.selectExpr("*", "timestamp_ntz'2024-01-01 00:00:00' AS ingested_at"))
+    assert {tuple(r) for r in df.collect()} == {("pt", "a", 3, 2), ("pt", "b", 1, 1)}
+    assert "token#" in plan(df) and not re.search(r"keys=\[[^]]*token#\d+, id#", plan(df))
