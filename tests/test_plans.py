@@ -64,3 +64,10 @@ def test_word_counts_hold_no_row_per_word_and_post(spark):
     df = P.token_frequency_by_lang(posts.selectExpr("*", "timestamp_ntz'2024-01-01 00:00:00' AS ingested_at"))
     assert {tuple(r) for r in df.collect()} == {("pt", "a", 3, 2), ("pt", "b", 1, 1)}
     assert "token#" in plan(df) and not re.search(r"keys=\[[^]]*token#\d+, id#", plan(df))
+
+
+def test_word_runs_of_posts_are_built_once(spark):
+    posts = spark.sql("SELECT * FROM VALUES ('1', 'so a b c d'), ('2', 'a b'), ('3', 'b a') AS t(id, text)")
+    df = P.name_mentions(posts, spark.sql("SELECT * FROM VALUES ('a b'), ('a b c d'), ('a b c e'), ('d') AS t(name)"))
+    assert sorted(map(tuple, df.collect())) == [("1", "a b"), ("1", "a b c d"), ("1", "d"), ("2", "a b")]
+    assert "Generate explode" not in plan(df)  # only the matches are read again
