@@ -59,6 +59,17 @@ def test_near_duplicates_small_rows(spark):
     assert got == {("9", "10"): 1.0, ("9", "1000"): 9 / 11, ("10", "1000"): 9 / 11}
 
 
+def test_near_duplicates_store_few_rows_for_posts_that_only_share_words(spark, monkeypatch):
+    stored, materialize = [], SIM.materialize
+    monkeypatch.setattr(SIM, "materialize", lambda df: stored.append(materialize(df)) or stored[-1])
+    df = spark.range(40).selectExpr(
+        "cast(id as string) id", "timestamp_ntz'2024-01-01 00:00:00' ingested_at",
+        "concat_ws(' ', 'a b c d e', transform(sequence(1, 5), i -> concat('w', id, 'x', i))) text",
+    )
+    assert SIM.near_duplicate_pairs(df, rows=1).collect() == []
+    assert sum(d.count() for d in stored) <= 3 * 40
+
+
 def test_components_small_graph(spark):
     edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("x", "y")], "src string, dst string")
     comps = {r.node: r.component for r in G.connected_components(edges).collect()}
