@@ -8,6 +8,7 @@ from martflow.operators import sales as S
 from martflow.plans import incremental as INC
 from martflow.plans import sales as jobs
 from martflow.plans import steps
+from martflow.streaming.merge import merge_by_key, read_merged
 
 
 def test_failed_write_keeps_previous_version(spark, store):
@@ -141,3 +142,18 @@ def test_sale_days_can_be_stored(spark, tmp_path):
     spark.sql("SELECT 1L AS file_id, 'files/Base.xlsx' AS path").write.parquet(f"{tmp_path}/workbook_files.parquet")
     steps.date_format_day(spark, str(tmp_path)).write.parquet(f"{tmp_path}/days")
     assert [r.dia_venda for r in spark.read.parquet(f"{tmp_path}/days").collect()] == ["2023-05-06"]
+
+
+def test_large_bucket_of_a_merged_table_is_written_by_several_tasks(spark, tmp_path):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "100k")
+    try:
+        for shift in (0, 10_000):  # half of the second batch is stored already
+            batch = spark.range(shift, shift + 20_000, 1, 4).selectExpr("id", "sha2(cast(id AS string), 256) AS text")
+            merge_by_key(batch, str(tmp_path / "merged"), ["id"], order=[F.col("text").asc()], n_buckets=1)
+    finally:
+        spark.conf.set(size, before)
+    merged = read_merged(spark, str(tmp_path / "merged"))
+    assert len(merged.inputFiles()) > 4
+    assert merged.count() == merged.select("id").distinct().count() == 30_000
