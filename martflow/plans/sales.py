trusted_sales_export: compute the exported rows once

Symptom: publishing the trusted table as CSV and as JSON read the landed sheets and removed duplicates once per format.
Evidence: at ten times sf0.1, 16,475,358 rows read and 307 MB shuffled; the plan of the second copy repeated the first's scan, join and aggregation.
Fix: the rows are kept on the executors' disks while both copies are written, and dropped afterwards; both formats now hold the same rows by construction.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1129 -> 984 s, shuffle 3.23 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 5.27 -> 5.64 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 574 -> 574 MB; at 6 GB of input CPU 3752 -> 2952 s, shuffle 18.78 -> 9.39 GB, spill 0.00 -> 0.00 GB, read 19.74 -> 19.95 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 719 -> 719 MB; with hot keys, at 1 GB of input CPU 1187 -> 1025 s, shuffle 3.27 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 5.66 -> 6.10 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 607 -> 607 MB.

@@ -13,6 +13,7 @@ import logging
 from datetime import datetime
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -432,9 +433,13 @@ def sales_version_retention(spark: SparkSession, data_dir: str, store: TableStor
 
 def trusted_sales_export(spark: SparkSession, data_dir: str, root: str | None = None, database: str = "published") -> DataFrame:
     """Publish trusted rows as CSV and as JSON under catalog names, and return both copies as read back by name."""
-    trusted, copies = trusted_sales(spark, data_dir).select(*S.TRUSTED_COLUMNS), []
-    for kind, options in (("csv", {"header": True, "sep": ";"}), ("json", {})):
-        name = f"{database}.tb_vendas_{kind}"
-        publish(trusted, name, kind, options, root)
-        copies.append(spark.table(name).select(F.lit(kind).alias("format"), *S.TRUSTED_COLUMNS))
+    # both copies are written from the same rows, which are computed once and kept on the executors' disks meanwhile
+    trusted, copies = trusted_sales(spark, data_dir).select(*S.TRUSTED_COLUMNS).persist(StorageLevel.DISK_ONLY), []
+    try:
+        for kind, options in (("csv", {"header": True, "sep": ";"}), ("json", {})):
+            name = f"{database}.tb_vendas_{kind}"
+            publish(trusted, name, kind, options, root)
+            copies.append(spark.table(name).select(F.lit(kind).alias("format"), *S.TRUSTED_COLUMNS))
+    finally:
+        trusted.unpersist()
     return reduce(DataFrame.unionByName, copies)

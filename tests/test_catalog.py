@@ -1,5 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
+from martflow.plans import sales
 from martflow.sources.catalog import publish
 
 TEXTS = [None, "", "%", "%0025", " a ", "a;b", '"q"', '""', "x\\", "\n", "a\r\nb", "é", "é", "null", "\\N", "#c", "a,b", "\t", "0", " x", "😀"]
@@ -14,3 +16,13 @@ def test_published_rows_come_back_by_name(spark, tmp_path, kind, options):
     back = spark.table("exports.texts")
     assert back.dtypes == table.dtypes
     assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_both_exports_are_written_from_rows_computed_once(spark, tmp_path, monkeypatch):
+    types = "id_marca bigint, marca string, id_linha bigint, linha string, qtd_venda bigint, mes_venda int, ano_venda int, data_venda string"
+    rows = [(1, "", 1, None, 2, 1, 2020, "2020-01-02"), (None,) * 8, (None,) * 8]
+    changing = spark.createDataFrame(rows, types).withColumn("obs", F.expr("reflect('java.util.UUID', 'randomUUID')"))  # new texts whenever rows are computed
+    monkeypatch.setattr(sales, "trusted_sales", lambda *_: changing)
+    both = sales.trusted_sales_export(spark, "", str(tmp_path), "exports_once").collect()
+    csv, json = (sorted((tuple(r)[1:] for r in both if r["format"] == kind), key=repr) for kind in ("csv", "json"))
+    assert len(csv) == 3 and csv == json
