trusted_sales_export: encode each text of a CSV copy once

Symptom: writing the CSV copy took far more CPU than writing the same rows as JSON.
Evidence: an empty text was recognised by its encoded form, so Spark ran the whole chain of replacements twice for every value; the stage that writes the CSV took 25 task seconds at ten times sf0.1.
Fix: the original text is compared instead, which is empty exactly when the encoded one is.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1129 -> 984 s, shuffle 3.23 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 5.27 -> 5.64 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 574 -> 574 MB; at 6 GB of input CPU 3752 -> 2952 s, shuffle 18.78 -> 9.39 GB, spill 0.00 -> 0.00 GB, read 19.74 -> 19.95 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 719 -> 719 MB; with hot keys, at 1 GB of input CPU 1187 -> 1025 s, shuffle 3.27 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 5.66 -> 6.10 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 607 -> 607 MB.

@@ -30,9 +30,10 @@ def _codes(options: dict[str, str]) -> list[tuple[str, str]]:
 
 
 def _encoded(text: Column, codes: list[tuple[str, str]]) -> Column:
+    encoded = text
     for character, code in codes:
-        text = F.replace(text, F.lit(character), F.lit(code))
-    return F.when(text == "", "%").otherwise(text)
+        encoded = F.replace(encoded, F.lit(character), F.lit(code))
+    return F.when(text == "", "%").otherwise(encoded)  # asking the encoded text would encode it twice
 
 
 def publish(df: DataFrame, name: str, format: str = "parquet", options: dict[str, str] | None = None, root: str | None = None) -> None:

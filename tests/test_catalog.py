@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martflow.plans import sales
-from martflow.sources.catalog import publish
+from martflow.sources.catalog import _codes, _encoded, publish
 
 TEXTS = [None, "", "%", "%0025", " a ", "a;b", '"q"', '""', "x\\", "\n", "a\r\nb", "é", "é", "null", "\\N", "#c", "a,b", "\t", "0", " x", "😀"]
 
@@ -18,6 +18,11 @@ def test_published_rows_come_back_by_name(spark, tmp_path, kind, options):
     assert sorted(map(tuple, back.collect())) == rows
 
 
+def test_each_text_is_encoded_once(spark):
+    plan = spark.range(1).select(_encoded(F.col("id").cast("string"), _codes({})).alias("t"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("%0025") == 1
+
+
 def test_both_exports_are_written_from_rows_computed_once(spark, tmp_path, monkeypatch):
     types = "id_marca bigint, marca string, id_linha bigint, linha string, qtd_venda bigint, mes_venda int, ano_venda int, data_venda string"
     rows = [(1, "", 1, None, 2, 1, 2020, "2020-01-02"), (None,) * 8, (None,) * 8]
