@@ -59,6 +59,13 @@ def test_replies_keep_all_other_values(spark):
     }
 
 
+def test_each_reply_body_is_parsed_once(spark, data_root):
+    replies = L.search_responses(spark, f"{data_root}/sf0.001")
+    people = spark.createDataFrame([], "response_id bigint, user_id string")
+    for read in (reply_people.listed_people(replies), reply_people.without_people(replies, people)):
+        assert read._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+
+
 def test_numbers_are_the_same_loaded_daily_or_at_once(spark, store, data_root, tmp_path):
     d = f"{data_root}/sf0.001"
     sheets, files = L.sheet_rows(spark, d), L.workbook_files(spark, d)
