@@ -1,8 +1,11 @@
 """Withdrawn workbooks, erased users, numbered names and checks of stored marts."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
+from martflow.operators import posts as P
 from martflow.operators import reply_people
 from martflow.operators import sales as S
 from martflow.plans import removal, sales, social, star
@@ -59,6 +62,12 @@ def test_replies_keep_all_other_values(spark):
     }
 
 
+def test_matching_posts_are_found_once_for_all_steps_of_a_search(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    found = P.search_modes(L.social_posts(spark, d), social.load_modes(spark, d), datetime(2024, 7, 1))
+    assert "parquet" not in found._jdf.queryExecution().optimizedPlan().toString()  # the landed posts aren't read again
+
+
 def test_each_reply_body_is_parsed_once(spark, data_root):
     replies = L.search_responses(spark, f"{data_root}/sf0.001")
     people = spark.createDataFrame([], "response_id bigint, user_id string")
